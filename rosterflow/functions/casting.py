@@ -33,6 +33,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+# SQL forms of the rules, used to type wide tables in one ``selectExpr`` call.
+
+def date_sql(name: str) -> str:
+    c = _quoted(name)
+    (p1, f1), (p2, f2) = DATE_FORMS
+    pt, ft = TIMESTAMP_FORM
+    return (f"CASE WHEN {c} RLIKE '{p1}' THEN try_to_date({c}, '{f1}') "
+            f"WHEN {c} RLIKE '{p2}' THEN try_to_date({c}, '{f2}') "
+            f"WHEN {c} RLIKE '{pt}' THEN to_date(try_to_timestamp({c}, '{ft}')) END")
+
+
+def score_sql(name: str, scale: int = SCORE_SCALE) -> str:
+    return f"CAST({_quoted(name)} AS DECIMAL(38, {scale}))"
+
+
+def int_sql(name: str) -> str:
+    """Plain integer text takes the cheap cast; decimal text falls back to rounding."""
+    c = _quoted(name)
+    return (f"coalesce(try_cast({c} AS INT), "
+            f"CAST(round(CAST({c} AS DECIMAL(38, 18)), 0) AS INT))")
+
+
 def parse_report_date(text: Column | str) -> Column:
     """Date from report text by the accepted forms, null when no form fits."""
     t = _col(text)

@@ -36,6 +36,21 @@ def delivery_tags(file_name: Column | str = "file_name") -> list[Column]:
     ]
 
 
+def delivery_tags_sql(file_name: str = "file_name") -> list[str]:
+    """The four tags as SQL expressions, for typing a table in one ``selectExpr`` call."""
+    n = "`" + file_name + "`"
+    t = {i: f"split_part({n}, '.', {i})" for i in (4, 5, 6, 7)}
+    short = f"startswith({t[5]}, 'D')"
+    y5 = f"concat('{CENTURY}', substring({t[5]}, 2, 2))"
+    y6 = f"concat('{CENTURY}', substring({t[6]}, 2, 2))"
+    return [
+        f"{t[4]} AS file_type",
+        f"CASE WHEN {short} THEN concat('Y', {y5}) ELSE {t[5]} END AS file_period",
+        f"CASE WHEN {short} THEN {y5} ELSE {y6} END AS performance_year",
+        f"CASE WHEN {short} THEN {t[6]} ELSE {t[7]} END AS iteration",
+    ]
+
+
 def delivery_stem(file_name: Column | str = "file_name") -> Column:
     """The file name without its ``_1-<table>.csv`` suffix: one delivery across all six tables."""
     name = F.col(file_name) if isinstance(file_name, str) else file_name

@@ -9,11 +9,10 @@ columns down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rosterflow.functions import casting
-from rosterflow.functions.deliveries import delivery_tags
+from rosterflow.functions.deliveries import delivery_tags_sql
 from rosterflow.sources import layouts as L
 
 
@@ -25,46 +24,44 @@ def check_layout(raw: DataFrame, table: str) -> None:
         raise ValueError(f"{table} is missing layout columns: {missing}")
 
 
-def typed_column(name: str, rule: str, scale: int = casting.SCORE_SCALE) -> Column:
-    c = F.col(name)
+def typed_sql(name: str, rule: str, scale: int = casting.SCORE_SCALE) -> str:
+    """SQL expression typing one raw column by its rule."""
     if rule == L.DATE:
-        return casting.parse_report_date(c)
+        return casting.date_sql(name)
     if rule == L.SCORE:
-        return casting.to_score(c, scale)
+        return casting.score_sql(name, scale)
     if rule == L.INT:
-        # Plain integer text takes the cheap cast; decimal text falls back to rounding.
-        return F.coalesce(c.try_cast("int"), casting.to_report_int(c))
-    return c
+        return casting.int_sql(name)
+    return f"`{name}`"
 
 
-def staged_columns(table: str, scale: int = casting.SCORE_SCALE, typed: bool = True) -> list[Column]:
+def staged_sql(table: str, scale: int = casting.SCORE_SCALE, typed: bool = True) -> list[str]:
     """Output columns of a staged table in layout order, numbered roster columns as arrays.
 
     With ``typed=False`` every column stays text (the shape of ingested text files).
     """
-    array_of = {}
-    if table == L.ROSTER:
-        for array_name, members in L.ROSTER_ARRAYS.items():
-            array_of[members[0]] = (array_name, members)
-        packed = {m for members in L.ROSTER_ARRAYS.values() for m in members}
-    else:
-        packed = set()
-    out = []
     rules = dict(L.LAYOUTS[table])
-    for name, rule in L.LAYOUTS[table]:
-        if name in array_of:
-            array_name, members = array_of[name]
-            elems = [typed_column(m, rules[m], scale) if typed else F.col(m) for m in members]
-            out.append(F.array(*elems).alias(array_name))
+    arrays = L.ROSTER_ARRAYS if table == L.ROSTER else {}
+    first_of = {members[0]: (name, members) for name, members in arrays.items()}
+    packed = {m for members in arrays.values() for m in members}
+
+    def one(name: str) -> str:
+        return typed_sql(name, rules[name], scale) if typed else f"`{name}`"
+
+    out = []
+    for name, _ in L.LAYOUTS[table]:
+        if name in first_of:
+            array_name, members = first_of[name]
+            out.append(f"array({', '.join(one(m) for m in members)}) AS {array_name}")
         elif name not in packed:
-            out.append((typed_column(name, rule, scale) if typed else F.col(name)).alias(name))
+            out.append(f"{one(name)} AS {name}")
     return out
 
 
 def stage(raw: DataFrame, table: str, scale: int = casting.SCORE_SCALE) -> DataFrame:
-    """Typed and delivery-tagged rows of one raw report table."""
+    """Typed and delivery-tagged rows of one raw report table, in one projection."""
     check_layout(raw, table)
-    return raw.select(*staged_columns(table, scale), *delivery_tags("file_name"))
+    return raw.selectExpr(*staged_sql(table, scale), *delivery_tags_sql("file_name"))
 
 
 def stage_roster(raw: DataFrame, scale: int = casting.SCORE_SCALE) -> DataFrame:

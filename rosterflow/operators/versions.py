@@ -21,25 +21,32 @@ from rosterflow.sources.layouts import UNDERSERVED_VALUES
 MONTH_KEYS = ["bene_mbi_id", "enroll_month"]
 FINGERPRINT = "_roster_fingerprint"
 
-# Ranking of versions by their roster row; nulls last in every key.
-ROSTER_ORDER = [
+def roster_order() -> list[Column]:
+    """Ranking of versions by their roster row; nulls last in every key."""
+    return [
     F.asc_nulls_last("performance_year"),
     F.asc_nulls_last("priority"),
     F.desc_nulls_last("iteration"),
     F.desc_nulls_last("file_name"),
     F.asc_nulls_last("month_number"),
-]
-# Among versions of one roster row, side-table rows multiplied by the joins.
-SIDE_ORDER = [
+    ]
+
+
+def side_order() -> list[Column]:
+    """Among versions of one roster row, the side-table rows multiplied by the joins."""
+    return [
     F.desc_nulls_last("practice_iteration"),
     F.desc_nulls_last("clinician_iteration"),
     F.desc_nulls_last("voluntary_iteration"),
     F.desc_nulls_last("underserved_iteration"),
     F.asc_nulls_last("va_selection_only"),
-] + [F.asc_nulls_last(c) for c in UNDERSERVED_VALUES]
-# Two different rows for one beneficiary inside one roster file would otherwise tie; prefer an
-# enrolled flag, then a content fingerprint, so every run picks the same row.
-CONFLICT_ORDER = [F.desc_nulls_last("enroll_flag"), F.asc_nulls_last(FINGERPRINT)]
+    ] + [F.asc_nulls_last(c) for c in UNDERSERVED_VALUES]
+
+
+def conflict_order() -> list[Column]:
+    """Two different rows for one beneficiary in one roster file would otherwise tie; prefer an
+    enrolled flag, then a content fingerprint, so every run picks the same row."""
+    return [F.desc_nulls_last("enroll_flag"), F.asc_nulls_last(FINGERPRINT)]
 
 
 def with_fingerprint(roster: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ HISTORY_COLUMNS = (
     + ["turnover_reasons"]
 )
 
-ENROLLMENT_COLUMNS = [
+def enrollment_columns() -> list:
+    """Projection of an enrolled current row onto the enrollment layout."""
+    return [
     F.col("bene_mbi_id").alias("current_bene_mbi_id"),
     F.col("enroll_month").alias("enrollment_start_date"),
     month_end("enroll_month").alias("enrollment_end_date"),
@@ -56,10 +58,13 @@ ENROLLMENT_COLUMNS = [
     "monthly_risk_scores", "segment_scores", "new_enrollee", "lti_status", "bene_race_cd",
     "bene_psnyrs_dual", "file_name",
     F.col("period_end_date").alias("file_date"),
-]
+    ]
 
-NULL_TEXT = F.lit(None).cast("string")
-ATTRIBUTION_COLUMNS = [
+
+def attribution_columns() -> list:
+    """Projection of an enrolled current row onto the attribution layout."""
+    null_text = F.lit(None).cast("string")
+    return [
     F.col("bene_mbi_id").alias("person_id"),
     F.col("bene_mbi_id").alias("member_id"),
     F.col("bene_mbi_id").alias("patient_id"),
@@ -69,14 +74,14 @@ ATTRIBUTION_COLUMNS = [
     F.lit("medicare").alias("data_source"),
     F.col("top_npi").alias("payer_attributed_provider"),
     F.col("top_tin").alias("payer_attributed_provider_practice"),
-    NULL_TEXT.alias("payer_attributed_provider_organization"),
-    NULL_TEXT.alias("payer_attributed_provider_lob"),
-    NULL_TEXT.alias("custom_attributed_provider"),
-    NULL_TEXT.alias("custom_attributed_provider_practice"),
-    NULL_TEXT.alias("custom_attributed_provider_organization"),
-    NULL_TEXT.alias("custom_attributed_provider_lob"),
-    NULL_TEXT.alias("last_run"),
-]
+    null_text.alias("payer_attributed_provider_organization"),
+    null_text.alias("payer_attributed_provider_lob"),
+    null_text.alias("custom_attributed_provider"),
+    null_text.alias("custom_attributed_provider_practice"),
+    null_text.alias("custom_attributed_provider_organization"),
+    null_text.alias("custom_attributed_provider_lob"),
+    null_text.alias("last_run"),
+    ]
 
 
 @dataclass
@@ -90,6 +95,12 @@ class Staged:
     voluntary: DataFrame
     underserved: DataFrame
     calendar: DataFrame
+    # The staged roster before partitioning, for small aggregates that need no co-location.
+    roster_unpartitioned: DataFrame | None = None
+
+    @property
+    def roster_any_layout(self) -> DataFrame:
+        return self.roster if self.roster_unpartitioned is None else self.roster_unpartitioned
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw: dict[str, DataFrame],
@@ -114,6 +125,7 @@ class Staged:
             voluntary=by_bene(staged[L.VOLUNTARY]),
             underserved=by_bene(staged[L.UNDERSERVED]),
             calendar=calendar if calendar is not None else period_calendar(spark),
+            roster_unpartitioned=staged[L.ROSTER],
         )
 
     @classmethod
@@ -129,7 +141,7 @@ class Staged:
 
         return Staged(keep(self.roster), keep(self.practice_visits), keep(self.clinician_visits),
                       keep(self.turnover), keep(self.voluntary), keep(self.underserved),
-                      self.calendar)
+                      self.calendar, keep(self.roster_any_layout))
 
 
 def _roster_rows(staged: Staged) -> DataFrame:
@@ -154,11 +166,11 @@ def _history_rows(staged: Staged, full_fanout: bool) -> DataFrame:
     if not full_fanout:
         # Keep, per (beneficiary, period, year), only the side row that ranks first.
         keys = enrich.PERIOD_KEYS
-        practice = selection.first_per_group(practice, keys, versions.SIDE_ORDER[:2])
+        practice = selection.first_per_group(practice, keys, versions.side_order()[:2])
         voluntary = selection.first_per_group(
-            voluntary, keys, [versions.SIDE_ORDER[2], versions.SIDE_ORDER[4]])
+            voluntary, keys, [versions.side_order()[2], versions.side_order()[4]])
         underserved = selection.first_per_group(
-            underserved, keys, [versions.SIDE_ORDER[3]] + versions.SIDE_ORDER[5:])
+            underserved, keys, [versions.side_order()[3]] + versions.side_order()[5:])
     rows = (
         roster
         .join(practice, enrich.PERIOD_KEYS, "left")
@@ -176,7 +188,7 @@ def assignment_history(staged: Staged) -> DataFrame:
     """
     ranked = versions.rank_versions(
         _history_rows(staged, full_fanout=True),
-        versions.ROSTER_ORDER + versions.SIDE_ORDER + versions.CONFLICT_ORDER,
+        versions.roster_order() + versions.side_order() + versions.conflict_order(),
     )
     return ranked.select(*HISTORY_COLUMNS)
 
@@ -191,8 +203,8 @@ def current_assignment(staged: Staged, with_sides: bool = True) -> DataFrame:
         rows = _history_rows(staged, full_fanout=False)
     else:
         rows = versions.enrollment_months(_roster_rows(staged), staged.calendar)
-    first = versions.first_versions(rows, versions.ROSTER_ORDER + versions.CONFLICT_ORDER)
-    best = versions.best_priority_from_periods(staged.roster, staged.calendar)
+    first = versions.first_versions(rows, versions.roster_order() + versions.conflict_order())
+    best = versions.best_priority_from_periods(staged.roster_any_layout, staged.calendar)
     current = versions.authoritative(first, best)
     if not with_sides:
         current = current.select(
@@ -209,9 +221,9 @@ def current_assignment(staged: Staged, with_sides: bool = True) -> DataFrame:
 def enrollment(staged: Staged) -> DataFrame:
     """One row per enrolled beneficiary-month with demographics, conditions and scores."""
     return versions.enrolled(current_assignment(staged, with_sides=False)).select(
-        *ENROLLMENT_COLUMNS)
+        *enrollment_columns())
 
 
 def provider_attribution(staged: Staged) -> DataFrame:
     """Practice and clinician of each enrolled beneficiary-month (nulls kept)."""
-    return versions.enrolled(current_assignment(staged)).select(*ATTRIBUTION_COLUMNS)
+    return versions.enrolled(current_assignment(staged)).select(*attribution_columns())

@@ -164,8 +164,8 @@ def orphan_side_rows(staged: Staged) -> DataFrame:
 def superseded_months_audit(staged: Staged) -> DataFrame:
     """Beneficiary-months whose first-ranked version is not from the best period received."""
     months = versions.enrollment_months(versions.with_fingerprint(staged.roster), staged.calendar)
-    first = versions.first_versions(months, versions.ROSTER_ORDER + versions.CONFLICT_ORDER)
-    best = versions.best_priority_from_periods(staged.roster, staged.calendar)
+    first = versions.first_versions(months, versions.roster_order() + versions.conflict_order())
+    best = versions.best_priority_from_periods(staged.roster_any_layout, staged.calendar)
     audited = versions.join_best_priority(first.where(F.col("enroll_month").isNotNull()), best)
     return audited.where(~F.col("priority").eqNullSafe(F.col("min_priority"))).select(
         "bene_mbi_id", "enroll_month", "file_name", "priority", "enroll_flag", "min_priority")

@@ -138,7 +138,7 @@ VERSION_COLUMNS = ["bene_mbi_id", "enroll_month", "performance_year", "file_peri
 
 def _roster_versions(staged: Staged) -> DataFrame:
     months = versions.enrollment_months(versions.with_fingerprint(staged.roster), staged.calendar)
-    return versions.rank_versions(months, versions.ROSTER_ORDER + versions.CONFLICT_ORDER)
+    return versions.rank_versions(months, versions.roster_order() + versions.conflict_order())
 
 
 def rank_month_versions(staged: Staged) -> DataFrame:
@@ -153,7 +153,7 @@ def best_priority_per_month(staged: Staged) -> DataFrame:
 
 
 def join_best_priority(staged: Staged) -> DataFrame:
-    best = versions.best_priority_from_periods(staged.roster, staged.calendar)
+    best = versions.best_priority_from_periods(staged.roster_any_layout, staged.calendar)
     return versions.join_best_priority(rank_month_versions(staged), best).select(
         *VERSION_COLUMNS, "min_priority")
 
@@ -161,8 +161,8 @@ def join_best_priority(staged: Staged) -> DataFrame:
 def authoritative_filter(staged: Staged) -> DataFrame:
     """First-ranked versions from the best period received, flags 0 and null kept."""
     months = versions.enrollment_months(versions.with_fingerprint(staged.roster), staged.calendar)
-    first = versions.first_versions(months, versions.ROSTER_ORDER + versions.CONFLICT_ORDER)
-    best = versions.best_priority_from_periods(staged.roster, staged.calendar)
+    first = versions.first_versions(months, versions.roster_order() + versions.conflict_order())
+    best = versions.best_priority_from_periods(staged.roster_any_layout, staged.calendar)
     return versions.authoritative(first, best).select(
         "bene_mbi_id", "enroll_month", "file_name", "performance_year", "file_period",
         "priority", "enroll_flag")

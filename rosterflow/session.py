@@ -16,8 +16,10 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # The raw roster has 177 columns; let whole-stage codegen cover its typing projection.
-    "spark.sql.codegen.maxFields": "400",
+    # Plan joins of growing tables as shuffle joins; adaptive execution still switches one to a
+    # broadcast when the measured size of its materialized side is under the adaptive limit.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.ansi.enabled": "true",
 }
 
