@@ -49,9 +49,29 @@ def conflict_order() -> list[Column]:
     return [F.desc_nulls_last("enroll_flag"), F.asc_nulls_last(FINGERPRINT)]
 
 
+ARRAY_COLUMNS = ("enroll_flags", "hcc_flags", "monthly_risk_scores", "segment_scores")
+NULL_MARK = "~"
+
+
+def fingerprint_sql(columns: list[str]) -> str:
+    """md5 of the row written as text with a mark for nulls.
+
+    Text forms of strings, integers, two-decimal numbers and dates, and md5 itself, are the same
+    in most SQL engines, so any engine can reproduce the order this fingerprint gives.
+    """
+    parts = []
+    for c in columns:
+        if c in ARRAY_COLUMNS:
+            parts.append(f"array_join(transform(`{c}`, x -> coalesce(CAST(x AS STRING), "
+                         f"'{NULL_MARK}')), ',')")
+        else:
+            parts.append(f"coalesce(CAST(`{c}` AS STRING), '{NULL_MARK}')")
+    return f"md5(concat_ws('|', {', '.join(parts)}))"
+
+
 def with_fingerprint(roster: DataFrame) -> DataFrame:
-    """Add a hash of the whole staged roster row, used only to order conflicting rows."""
-    return roster.withColumn(FINGERPRINT, F.xxhash64(*[F.col(c) for c in roster.columns]))
+    """Add a fingerprint of the whole staged roster row, used only to order conflicting rows."""
+    return roster.withColumn(FINGERPRINT, F.expr(fingerprint_sql(roster.columns)))
 
 
 def unpivot_months(roster: DataFrame) -> DataFrame:
