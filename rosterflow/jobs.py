@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.plans import core, quality, reports, steps
+import uuid
+
+from rosterflow import session
+from rosterflow.plans import build, core, quality, reports, steps
 from rosterflow.sources import calendar as cal
 from rosterflow.sources.raw import read_report_tables, source_scan as scan_sources
 
@@ -16,6 +19,11 @@ from rosterflow.sources.raw import read_report_tables, source_scan as scan_sourc
 BEFORE_YEAR = 2025
 
 
+def _output_root(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's published tables, under the cluster's shared folder."""
+    return f"{session.shared_folder(spark)}/rosterflow/{job}/{uuid.uuid4().hex}"
+
+
 def _staged(spark: SparkSession, folder: str, co_partition: bool = True) -> core.Staged:
     return core.Staged.read(spark, folder, co_partition=co_partition)
 
@@ -301,3 +309,18 @@ def reissue_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def beneficiary_identity_drift(spark: SparkSession, folder: str) -> DataFrame:
     return quality.beneficiary_identity_drift(_raw(spark, folder))
+
+
+# Publishing ----------------------------------------------------------------------------------
+
+def full_build(spark: SparkSession, folder: str) -> DataFrame:
+    return build.full_build(spark, _staged(spark, folder), _output_root(spark, "full_build"))
+
+
+def publish_partitioned_history(spark: SparkSession, folder: str) -> DataFrame:
+    return build.publish_partitioned_history(spark, _staged(spark, folder),
+                                             _output_root(spark, "history_by_year"))
+
+
+def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return build.quarantine_cast_failures(spark, folder, _output_root(spark, "quarantine"))

@@ -61,7 +61,8 @@ def _numeric_checks(table: str) -> list[tuple[str, object]]:
 
 def cast_failures(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw cells whose numeric text the score or integer rules reject."""
-    return _union([_failures(df, name, _numeric_checks(name)) for name, df in raw.items()])
+    return _union([_failures(df, name, _numeric_checks(name)) for name, df in raw.items()
+                   if _numeric_checks(name)])
 
 
 def stage_clean_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
