@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from rosterflow import session
-from rosterflow.plans import build, core, quality, reports, steps
+from rosterflow.plans import build, core, incremental, quality, reports, steps
 from rosterflow.sources import calendar as cal
 from rosterflow.sources.raw import read_report_tables, source_scan as scan_sources
 
@@ -324,3 +324,9 @@ def publish_partitioned_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     return build.quarantine_cast_failures(spark, folder, _output_root(spark, "quarantine"))
+
+
+def incremental_enrollment_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the deliveries one at a time to a fresh persisted enrollment store."""
+    store = incremental.EnrollmentStore(spark, _output_root(spark, "incremental"))
+    return incremental.refresh_all(spark, _raw(spark, folder), store)
