@@ -90,6 +90,10 @@ def unpivot_months(spark: SparkSession, folder: str) -> DataFrame:
     return steps.unpivot_months(_staged(spark, folder, co_partition=False))
 
 
+def month_ordinals(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.month_ordinals(_staged(spark, folder, co_partition=False))
+
+
 def enrollment_months(spark: SparkSession, folder: str) -> DataFrame:
     return steps.enrollment_months(_staged(spark, folder, co_partition=False))
 
@@ -317,6 +321,14 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
     return build.full_build(spark, _staged(spark, folder), _output_root(spark, "full_build"))
 
 
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    return build.publish_staged_views(_staged(spark, folder, co_partition=False))
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return build.publish_tables(spark, _staged(spark, folder), _output_root(spark, "tables"))
+
+
 def publish_partitioned_history(spark: SparkSession, folder: str) -> DataFrame:
     return build.publish_partitioned_history(spark, _staged(spark, folder),
                                              _output_root(spark, "history_by_year"))

@@ -209,6 +209,10 @@ UNPIVOT_MONTHS_SQL = f"""WITH {ROSTER_MONTHS_CTES}
 SELECT bene_mbi_id, file_name, performance_year, file_period, iteration,
        CAST(month_number AS INTEGER) AS month_number, enroll_flag FROM roster_months"""
 
+MONTH_ORDINALS_SQL = f"""WITH {ROSTER_MONTHS_CTES}
+SELECT bene_mbi_id, file_name, 'enrollflag' || CAST(month_number AS VARCHAR) AS flag_column,
+       CAST(month_number AS INTEGER) AS month_number, enroll_flag FROM roster_months"""
+
 ENROLLMENT_MONTHS_SQL = f"""WITH {ROSTER_MONTHS_CTES}
 SELECT bene_mbi_id, file_name, CAST(month_number AS INTEGER) AS month_number, enroll_month
 FROM roster_months"""
@@ -387,6 +391,7 @@ REFERENCE_SQL = {
     "tag_deliveries": TAG_DELIVERIES_SQL,
     "period_calendar": PERIOD_CALENDAR_SQL,
     "unpivot_months": UNPIVOT_MONTHS_SQL,
+    "month_ordinals": MONTH_ORDINALS_SQL,
     "enrollment_months": ENROLLMENT_MONTHS_SQL,
     "join_calendar": JOIN_CALENDAR_SQL,
     "top_practice": TOP_PRACTICE_SQL,

@@ -74,6 +74,17 @@ def unpivot_months(staged: Staged) -> DataFrame:
         "month_number", "enroll_flag")
 
 
+def month_ordinals(staged: Staged) -> DataFrame:
+    """Each unpivoted flag with the name of the roster column it came from and its ordinal.
+
+    The ordinal is the number in the column name (``enrollflag7`` is month 7 of the window).
+    """
+    return versions.unpivot_months(staged.roster).select(
+        "bene_mbi_id", "file_name",
+        F.concat(F.lit("enrollflag"), F.col("month_number").cast("string")).alias("flag_column"),
+        "month_number", "enroll_flag")
+
+
 def enrollment_months(staged: Staged) -> DataFrame:
     return versions.enrollment_months(staged.roster, staged.calendar).select(
         "bene_mbi_id", "file_name", "month_number", "enroll_month")
