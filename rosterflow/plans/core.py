@@ -97,6 +97,9 @@ class Staged:
     calendar: DataFrame
     # The staged roster before partitioning, for small aggregates that need no co-location.
     roster_unpartitioned: DataFrame | None = None
+    # All staged tables before partitioning, and the partition count used.
+    unpartitioned: dict[str, DataFrame] | None = None
+    partitions: int | None = None
 
     @property
     def roster_any_layout(self) -> DataFrame:
@@ -126,6 +129,8 @@ class Staged:
             underserved=by_bene(staged[L.UNDERSERVED]),
             calendar=calendar if calendar is not None else period_calendar(spark),
             roster_unpartitioned=staged[L.ROSTER],
+            unpartitioned=staged if co_partition else None,
+            partitions=partitions,
         )
 
     @classmethod
@@ -141,7 +146,32 @@ class Staged:
 
         return Staged(keep(self.roster), keep(self.practice_visits), keep(self.clinician_visits),
                       keep(self.turnover), keep(self.voluntary), keep(self.underserved),
-                      self.calendar, keep(self.roster_any_layout))
+                      self.calendar, keep(self.roster_any_layout),
+                      None if self.unpartitioned is None
+                      else {t: keep(df) for t, df in self.unpartitioned.items()},
+                      self.partitions)
+
+    def without_copies(self) -> "Staged":
+        """The same inputs with exact copies of a row collapsed, then partitioned by beneficiary.
+
+        Copies rank identically, so results that keep one version per beneficiary-month do
+        not need them.  ``distinct`` combines copies in each task before its shuffle, so a file
+        loaded many times over never sends all its copies to one task.
+        """
+        if self.unpartitioned is None:
+            return self
+        u = self.unpartitioned
+
+        def collapsed(df: DataFrame) -> DataFrame:
+            df = df.distinct()
+            if self.partitions:
+                return df.repartition(self.partitions, "bene_mbi_id")
+            return df.repartition("bene_mbi_id")
+
+        return Staged(collapsed(u[L.ROSTER]), collapsed(u[L.PRACTICE_VISITS]),
+                      collapsed(u[L.CLINICIAN_VISITS]), collapsed(u[L.TURNOVER]),
+                      collapsed(u[L.VOLUNTARY]), collapsed(u[L.UNDERSERVED]),
+                      self.calendar, u[L.ROSTER])
 
 
 def _roster_rows(staged: Staged) -> DataFrame:
@@ -199,6 +229,7 @@ def current_assignment(staged: Staged, with_sides: bool = True) -> DataFrame:
     With ``with_sides=False`` the practice, clinician, voluntary, underserved and turnover
     columns are left null; enrollment needs none of them, so it skips those joins.
     """
+    staged = staged.without_copies()
     if with_sides:
         rows = _history_rows(staged, full_fanout=False)
     else:

@@ -38,10 +38,12 @@ def test_roster_shuffled_once_by_beneficiary(spark, folder):
     exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", text)
     hashed = [keys for kind, keys in exchanges if kind == "hashpartitioning"]
     by_bene = [k for k in hashed if k.startswith("bene_mbi_id#") and k.count("#") == 1]
-    others = [k for k in hashed if k not in by_bene]
-    # Six inputs are partitioned by beneficiary; the only other shuffles are the two small
-    # aggregates behind the best-priority table (received periods, then the minimum).
-    assert len(by_bene) == 6
+    collapse = [k for k in hashed if k.count("#") > 4 and "bene_mbi_id#" in k]
+    others = [k for k in hashed if k not in by_bene and k not in collapse]
+    # Each of the six inputs: one map-side combined aggregate that collapses exact copies,
+    # then one partitioning by beneficiary that every join and the month ranking reuse.
+    assert len(by_bene) == 6 and len(collapse) == 6
+    # The only other shuffles are the two small aggregates behind the best-priority table.
     assert all(k.startswith("performance_year#") for k in others) and len(others) == 2
     assert "BroadcastExchange" in text
 
