@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow import session
@@ -211,16 +211,65 @@ def _history_rows(staged: Staged, full_fanout: bool) -> DataFrame:
     return versions.enrollment_months(rows, staged.calendar)
 
 
+COPIES = "_copies"
+# Copies of one version are re-expanded in chunks of at most this many rows.
+EXPAND_CHUNK = 10_000
+
+
+def _counted(df: DataFrame, name: str = COPIES) -> DataFrame:
+    """Distinct rows with their number of exact copies, combined map-side before the shuffle."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+
+
 def assignment_history(staged: Staged) -> DataFrame:
     """Every version of every beneficiary-month, enriched and ranked (194 report columns).
 
-    Side-table repeats and re-issues multiply rows, as the report joins ignore iteration.
+    Side-table repeats and re-issues multiply rows, as the report joins ignore iteration, and
+    duplicate raw rows stay.  Exact copies are counted rather than carried: each distinct
+    version is ranked once with the number of rows it stands for, its first ``row_number`` is
+    the running total of the counts before it, and it is expanded back into that many rows.
+    A file loaded many times over thus never makes the ranking sort its copies.
     """
-    ranked = versions.rank_versions(
-        _history_rows(staged, full_fanout=True),
-        versions.roster_order() + versions.side_order() + versions.conflict_order(),
+    if staged.unpartitioned is None:
+        ranked = versions.rank_versions(
+            _history_rows(staged, full_fanout=True),
+            versions.roster_order() + versions.side_order() + versions.conflict_order())
+        return ranked.select(*HISTORY_COLUMNS)
+    u = staged.unpartitioned
+
+    def by_bene(df: DataFrame) -> DataFrame:
+        if staged.partitions:
+            return df.repartition(staged.partitions, "bene_mbi_id")
+        return df.repartition("bene_mbi_id")
+
+    distinct = staged.without_copies()
+    roster = by_bene(_counted(versions.with_fingerprint(u[L.ROSTER]), "_roster_copies"))
+    voluntary = by_bene(_counted(enrich.voluntary_side(u[L.VOLUNTARY]), "_voluntary_copies"))
+    underserved = by_bene(_counted(enrich.underserved_side(u[L.UNDERSERVED]),
+                                   "_underserved_copies"))
+    rows = (
+        roster
+        .join(_practice_choices(distinct), enrich.PERIOD_KEYS, "left")
+        .join(voluntary, enrich.PERIOD_KEYS, "left")
+        .join(underserved, enrich.PERIOD_KEYS, "left")
+        .join(_latest_turnover(distinct), ["bene_mbi_id", "performance_year"], "left")
+        .withColumn(COPIES, F.col("_roster_copies")
+                    * F.coalesce("_voluntary_copies", F.lit(1))
+                    * F.coalesce("_underserved_copies", F.lit(1)))
     )
-    return ranked.select(*HISTORY_COLUMNS)
+    months = versions.enrollment_months(rows, staged.calendar)
+    order = versions.roster_order() + versions.side_order() + versions.conflict_order()
+    w = (Window.partitionBy(*versions.MONTH_KEYS).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = F.sum(COPIES).over(w)
+    first = last - F.col(COPIES) + 1
+    chunk = F.explode(F.sequence(F.lit(0), ((F.col(COPIES) - 1) / EXPAND_CHUNK).cast("long")))
+    # Number the versions first; only then split each into its chunks of copies.
+    chunked = months.select("*", first.alias("_first")).select("*", chunk.alias("_chunk"))
+    lo = F.col("_first") + F.col("_chunk") * EXPAND_CHUNK
+    hi = F.least(lo + EXPAND_CHUNK - 1, F.col("_first") + F.col(COPIES) - 1)
+    expanded = chunked.select("*", F.explode(F.sequence(lo, hi)).alias("row_number"))
+    return expanded.select(*HISTORY_COLUMNS)
 
 
 def current_assignment(staged: Staged, with_sides: bool = True) -> DataFrame:

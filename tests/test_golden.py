@@ -89,3 +89,21 @@ def test_current_equals_first_authoritative_history_rows(staged):
     current = core.current_assignment(staged)
     assert first.select(*current.columns).exceptAll(current).count() == 0
     assert current.exceptAll(first.select(*current.columns)).count() == 0
+
+
+def test_many_copies_of_one_row_keep_consecutive_numbers(spark):
+    from pyspark.sql import functions as F
+
+    # One made-up roster row loaded 25 000 times over, more than one expansion chunk.
+    copies = 25_000
+    raw = golden.frames(spark, {"alr_roster": [golden.roster_row("Z", 3)]})
+    raw["alr_roster"] = raw["alr_roster"].withColumn(
+        "_k", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_k")
+    staged = core.Staged.from_raw(spark, raw)
+    history = core.assignment_history(staged)
+    per_month = history.groupBy("enroll_month").agg(
+        F.count(F.lit(1)).alias("n"), F.min("row_number").alias("lo"),
+        F.max("row_number").alias("hi"), F.countDistinct("row_number").alias("d")).collect()
+    assert len(per_month) == 12
+    assert all(r.n == copies and r.lo == 1 and r.hi == copies and r.d == copies for r in per_month)
+    assert core.enrollment(staged).count() == 12

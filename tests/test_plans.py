@@ -49,6 +49,11 @@ def test_roster_shuffled_once_by_beneficiary(spark, folder):
 
 
 def test_month_ranking_needs_no_extra_shuffle(spark, folder):
+    """History shuffles inputs (copy counts, then beneficiary), never the month rows."""
     text = plan_text(jobs.assignment_history(spark, folder))
     hashed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
-    assert all(k.startswith("bene_mbi_id#") and k.count("#") == 1 for k in hashed)
+    for keys in hashed:
+        single_bene = keys.startswith("bene_mbi_id#") and keys.count("#") == 1
+        copy_count = keys.count("#") > 4 and "enroll_month" not in keys
+        assert single_bene or copy_count, keys
+    assert not any("enroll_month" in k for k in hashed)

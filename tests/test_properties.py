@@ -203,3 +203,9 @@ def test_change_between_years(spark, folder):
     got = {(r.current_bene_mbi_id, r.enrollment_start_date): (r.change, r.before_file, r.after_file)
            for r in jobs.enrollment_change_between_years(spark, folder).collect()}
     assert got == expected
+
+
+def test_history_with_counted_copies_equals_plain_ranking(spark, folder, staged):
+    plain = core.assignment_history(core.Staged.read(spark, folder, co_partition=False))
+    counted = core.assignment_history(staged)
+    assert counted.exceptAll(plain).count() == 0 and plain.exceptAll(counted).count() == 0
