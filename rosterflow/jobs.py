@@ -253,6 +253,10 @@ def heavy_practices_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.heavy_practices(provider_attribution(spark, folder))
 
 
+def attribution_stability(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.attribution_stability(provider_attribution(spark, folder))
+
+
 def top_practices_by_member_months(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_practices_by_member_months(provider_attribution(spark, folder))
 

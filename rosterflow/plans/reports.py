@@ -227,3 +227,27 @@ def enrollment_change(before: DataFrame, after: DataFrame) -> DataFrame:
     return j.where(F.col("_b").isNull() | F.col("_a").isNull()
                    | ~F.col("before_file").eqNullSafe(F.col("after_file"))) \
         .select(*keys, change.alias("change"), "before_file", "after_file")
+
+
+def attribution_stability(attribution: DataFrame) -> DataFrame:
+    """Per practice and month, how many attributed beneficiaries stay with it the next month.
+
+    Each attributed month joins the same beneficiary's following calendar month (one row per
+    beneficiary-month on each side, so the join is one-to-one); ``retained`` counts those still
+    attributed to the same practice and ``retention`` is their share of ``members``.
+    """
+    rows = attribution.where(F.col("payer_attributed_provider_practice").isNotNull()).select(
+        "person_id",
+        F.to_date(F.concat(F.col("year_month"), F.lit("01")), "yyyyMMdd").alias("_month"),
+        F.col("payer_attributed_provider_practice").alias("master_id"),
+    )
+    following = rows.select(
+        "person_id",
+        F.add_months("_month", -1).alias("_month"),
+        F.col("master_id").alias("_next_practice"),
+    )
+    joined = rows.join(following, ["person_id", "_month"], "left")
+    return joined.groupBy("master_id", F.date_format("_month", "yyyyMM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count_if(F.col("_next_practice") == F.col("master_id")).cast("long").alias("retained"),
+    ).withColumn("retention", F.col("retained") / F.col("members"))

@@ -209,3 +209,20 @@ def test_history_with_counted_copies_equals_plain_ranking(spark, folder, staged)
     plain = core.assignment_history(core.Staged.read(spark, folder, co_partition=False))
     counted = core.assignment_history(staged)
     assert counted.exceptAll(plain).count() == 0 and plain.exceptAll(counted).count() == 0
+
+
+def test_attribution_stability_brute_force(attribution_rows, staged):
+    practice_of = {(r.person_id, r.year_month): r.payer_attributed_provider_practice
+                   for r in attribution_rows}
+    expected = defaultdict(lambda: [0, 0])
+    for (person, ym), practice in practice_of.items():
+        if practice is None:
+            continue
+        y, m = int(ym[:4]), int(ym[4:])
+        nxt = f"{y + (m == 12):04d}{(m % 12) + 1:02d}"
+        cell = expected[(practice, ym)]
+        cell[0] += 1
+        cell[1] += practice_of.get((person, nxt)) == practice
+    got = {(r.master_id, r.year_month): [r.members, r.retained]
+           for r in reports.attribution_stability(core.provider_attribution(staged)).collect()}
+    assert got == {k: v for k, v in expected.items()}
