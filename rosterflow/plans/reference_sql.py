@@ -367,6 +367,21 @@ CLINICIAN_PANEL_MONTHS_SQL = _ATTRIBUTION_WITH + """SELECT payer_attributed_prov
 FROM provider_attribution
 GROUP BY payer_attributed_provider_practice, payer_attributed_provider, year_month"""
 
+ATTRIBUTION_STABILITY_SQL = _ATTRIBUTION_WITH + """,
+attributed_months AS (
+  SELECT person_id, CAST(strptime(year_month || '01', '%Y%m%d') AS DATE) AS m,
+         payer_attributed_provider_practice AS master_id
+  FROM provider_attribution WHERE payer_attributed_provider_practice IS NOT NULL
+)
+SELECT r.master_id, strftime(r.m, '%Y%m') AS year_month, CAST(COUNT(*) AS BIGINT) AS members,
+       CAST(SUM(CASE WHEN n.master_id = r.master_id THEN 1 ELSE 0 END) AS BIGINT) AS retained,
+       CAST(SUM(CASE WHEN n.master_id = r.master_id THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*)
+         AS retention
+FROM attributed_months r
+LEFT JOIN attributed_months n
+  ON n.person_id = r.person_id AND n.m = CAST(r.m + INTERVAL 1 MONTH AS DATE)
+GROUP BY r.master_id, r.m"""
+
 _RAW_FILES = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, file_name, bene_mbi_id FROM {t}" for t in L.TABLE_NAMES)
 
@@ -412,6 +427,7 @@ REFERENCE_SQL = {
     "attribution_coverage": ATTRIBUTION_COVERAGE_SQL,
     "practice_panel_months": PRACTICE_PANEL_MONTHS_SQL,
     "clinician_panel_months": CLINICIAN_PANEL_MONTHS_SQL,
+    "attribution_stability": ATTRIBUTION_STABILITY_SQL,
     "turnover_reason_counts": TURNOVER_REASON_COUNTS_SQL,
     "delivery_inventory": DELIVERY_INVENTORY_SQL,
     "unknown_period_files": UNKNOWN_PERIOD_FILES_SQL,
