@@ -67,21 +67,30 @@ def _own_counts(tokens: np.ndarray, pairs: np.ndarray,
     return grams, counts.astype(np.uint32)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """An array's first bytes, then all second ones and so on: sorted or small numbers compress well so."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _to_shards(grams: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[tuple]:
     """Cut sorted n-grams into the shards' equal ranges of hashes."""
     cuts = (np.arange(1, shards, dtype=object) * 2**64 // shards).astype(np.uint64)
     cuts = np.concatenate([[0], np.searchsorted(grams, cuts), [len(grams)]])
     for shard in np.flatnonzero(np.diff(cuts)):
         part = slice(cuts[shard], cuts[shard + 1])
-        yield int(shard), grams[part].tobytes(), counts[part].tobytes()
+        yield int(shard), _pack(grams[part]), _pack(counts[part])
 
 
 def _arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The packed n-grams and counts of all rows, and how many each row has."""
-    grams = [np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]]
-    counts = [np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]]
-    none = [np.zeros(0, np.uint64)]
-    return (np.concatenate(grams or none), np.concatenate(counts or none).astype(np.int64),
+    grams = [_unpack(x.as_py(), np.uint64) for x in table["grams"]]
+    counts = [_unpack(x.as_py(), np.uint32) for x in table["counts"]]
+    return (np.concatenate(grams), np.concatenate(counts).astype(np.int64),
             np.array([len(x) for x in grams], np.int64))
 
 
@@ -120,7 +129,7 @@ def _count_block(shards: int):
 
 
 def _counts_elsewhere(table: pa.Table) -> pa.Table:
-    """For each block of a shard, the n-grams that other blocks have too, with their counts there."""
+    """For each block, how often other blocks have its n-grams of this shard, in the order of the n-grams."""
     grams, counts, sizes = _arrays(table)
     order = np.argsort(grams, kind="stable")
     new = np.concatenate([[True], np.diff(grams[order]) != 0])
@@ -130,11 +139,8 @@ def _counts_elsewhere(table: pa.Table) -> pa.Table:
     elsewhere -= counts
     rows = []
     for block, end, size in zip(table["block"].to_pylist(), np.cumsum(sizes), sizes):
-        more = elsewhere[end - size:end]
-        kept = more > 0
-        rows.append((block, grams[end - size:end][kept].tobytes(),
-                     more[kept].astype(np.uint32).tobytes()))
-    return pa.Table.from_batches([_batch(rows, "block grams counts")])
+        rows.append((table["shard"][0].as_py(), block, _pack(elsewhere[end - size:end].astype(np.uint32))))
+    return pa.Table.from_batches([_batch(rows, "shard block counts")])
 
 
 class Automaton:
@@ -173,9 +179,8 @@ def _score_block(train_tokens: int, vocabulary: int, strength: float):
         pairs = _pairs(tokens, first)
         trains = texts["trains"].to_numpy()
         grams, counts = _own_counts(tokens, pairs, np.repeat(trains, np.diff(first)))
-        counts = counts.astype(np.int64)
-        more, extra, _ = _arrays(elsewhere)
-        np.add.at(counts, np.searchsorted(grams, more), extra)
+        by_shard = elsewhere.sort_by("shard")["counts"]
+        counts = counts + np.concatenate([_unpack(x.as_py(), np.uint32) for x in by_shard]).astype(np.int64)
 
         hashes, words = np.unique(tokens, return_inverse=True)
         known = counts[np.searchsorted(grams, hashes)]
@@ -224,7 +229,7 @@ def score_texts(docs: DataFrame, held_out: Column, strength: float = STRENGTH,
     dealt = dealt.repartition(blocks, "block")
     elsewhere = (dealt.groupBy("block").applyInArrow(_count_block(blocks), _COUNTS)
                  .groupBy("shard")
-                 .applyInArrow(_counts_elsewhere, "block int, grams binary, counts binary"))
+                 .applyInArrow(_counts_elsewhere, "shard int, block int, counts binary"))
     return (dealt.groupBy("block").cogroup(elsewhere.groupBy("block"))
             .applyInArrow(_score_block(train_tokens, vocabulary, strength), _SCORES)
             .select("doc_id", "held_out", "n_tokens", "n_known",
