@@ -54,7 +54,7 @@ def ngram_sets(body: pa.ChunkedArray | pa.Array, size: int) -> tuple[np.ndarray,
     for step in range(size):
         # Words of the next text may enter here; the positions they reach are dropped below.
         moved = np.zeros_like(words)
-        moved[:len(words) - step] = words[step:]
+        moved[:max(0, len(words) - step)] = words[step:]
         grams = mix(grams * np.uint64(0x9FB21C651E98DF25) + moved)
     short = np.flatnonzero((counts > 0) & (counts < size))
     for text in short:

@@ -44,10 +44,13 @@ CODES = _byte_codes()
 
 
 def _lay_out(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes with each text filled up to whole halves, two at least, and their halves."""
+    """The texts' bytes with each text filled up to whole halves, two at least, and their halves.
+
+    Zeros before each text keep filters at the end of one text from seeing the next.
+    """
     sizes = np.diff(offsets)
     halves = np.maximum(2, -(-(sizes + WIDTH) // HALF))
-    first = (np.cumsum(halves) - halves) * HALF
+    first = (np.cumsum(halves) - halves) * HALF + WIDTH
     out = np.zeros(int(halves.sum()) * HALF + WIDTH, np.uint8)
     out[np.arange(len(data)) + np.repeat(first - offsets[:-1], sizes)] = data
     return out, halves
