@@ -192,11 +192,11 @@ def enrollment_as_of_year(spark: SparkSession, folder: str, year: int = BEFORE_Y
 # Reports -------------------------------------------------------------------------------------
 
 def monthly_enrollment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_enrollment_counts(enrollment(spark, folder))
+    return reports.monthly_enrollment_counts(core.enrolled_months(_staged(spark, folder)))
 
 
 def enrollment_spans(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.enrollment_spans(enrollment(spark, folder))
+    return reports.enrollment_spans(core.enrolled_months(_staged(spark, folder)))
 
 
 def attribution_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +212,7 @@ def clinician_panel_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def winning_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.winning_delivery_counts(enrollment(spark, folder))
+    return reports.winning_delivery_counts(core.enrolled_months(_staged(spark, folder)))
 
 
 def turnover_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +241,7 @@ def member_months_by_age_sex(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_members_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_members_per_month(provider_attribution(spark, folder))
+    return reports.approx_members_per_month(core.enrolled_months(_staged(spark, folder)))
 
 
 def approx_risk_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,13 @@ def conflict_order() -> list[Column]:
     return [F.desc_nulls_last("enroll_flag"), F.asc_nulls_last(FINGERPRINT)]
 
 
+def narrow_order() -> list[Column]:
+    """Ranking for results of few columns: rows that still tie agree in all of them."""
+    return roster_order() + [F.desc_nulls_last("enroll_flag")]
+
+
+# Delivery tags, which a partitioned store returns in another place than staging does.
+TAG_COLUMNS = ("file_type", "file_period", "performance_year", "iteration")
 ARRAY_COLUMNS = ("enroll_flags", "hcc_flags", "monthly_risk_scores", "segment_scores")
 NULL_MARK = "~"
 
@@ -70,8 +77,14 @@ def fingerprint_sql(columns: list[str]) -> str:
 
 
 def with_fingerprint(roster: DataFrame) -> DataFrame:
-    """Add a fingerprint of the whole staged roster row, used only to order conflicting rows."""
-    return roster.withColumn(FINGERPRINT, F.expr(fingerprint_sql(roster.columns)))
+    """Add a fingerprint of the whole staged roster row, used only to order conflicting rows.
+
+    Delivery tags always come last, so a row read back from a store partitioned by them keeps its
+    fingerprint.
+    """
+    columns = [c for c in roster.columns if c not in TAG_COLUMNS]
+    columns += [c for c in TAG_COLUMNS if c in roster.columns]
+    return roster.withColumn(FINGERPRINT, F.expr(fingerprint_sql(columns)))
 
 
 def unpivot_months(roster: DataFrame) -> DataFrame:

@@ -178,6 +178,51 @@ def _roster_rows(staged: Staged) -> DataFrame:
     return versions.with_fingerprint(staged.roster)
 
 
+# What ranks the versions of a beneficiary-month, and the flags.
+VERSION_KEYS = ["bene_mbi_id", "file_name", "file_period", "performance_year", "iteration",
+                "enroll_flags"]
+PRACTICE_COLUMNS = selection.DELIVERY_KEYS + ["master_id", "b_em_line_cnt_t", "file_name"]
+CLINICIAN_COLUMNS = selection.DELIVERY_KEYS + ["master_id", "npi_used", "pcs_count", "file_name"]
+
+
+def _few_columns(staged: Staged, name: str, table: str, columns: list[str]) -> DataFrame:
+    """Distinct values of some columns of a staged table, partitioned by beneficiary."""
+    df = getattr(staged, name) if staged.unpartitioned is None else staged.unpartitioned[table]
+    df = df.select(*columns).distinct()
+    if staged.partitions:
+        return df.repartition(staged.partitions, "bene_mbi_id")
+    return df.repartition("bene_mbi_id")
+
+
+def authoritative_months(staged: Staged, with_practice: bool = False) -> DataFrame:
+    """The authoritative version of each beneficiary-month with its ranking keys and flag only.
+
+    ``with_practice`` adds the attributed practice and clinician.  Roster rows that tie in these columns
+    share the same practice, so the wide roster columns are never read.
+    """
+    rows = _few_columns(staged, "roster", L.ROSTER, VERSION_KEYS)
+    if with_practice:
+        practice = enrich.practice_choices(
+            selection.top_practice(
+                _few_columns(staged, "practice_visits", L.PRACTICE_VISITS, PRACTICE_COLUMNS)),
+            selection.top_clinician(
+                _few_columns(staged, "clinician_visits", L.CLINICIAN_VISITS, CLINICIAN_COLUMNS)))
+        practice = selection.first_per_group(practice, enrich.PERIOD_KEYS, versions.side_order()[:2])
+        rows = rows.join(practice, enrich.PERIOD_KEYS, "left")
+    months = versions.enrollment_months(rows, staged.calendar)
+    best = versions.best_priority_from_periods(staged.roster_any_layout, staged.calendar)
+    return versions.authoritative(versions.first_versions(months, versions.narrow_order()), best)
+
+
+def enrolled_months(staged: Staged) -> DataFrame:
+    """The enrolled beneficiary-months and their report files, without the other enrollment columns."""
+    return versions.enrolled(authoritative_months(staged)).select(
+        F.col("bene_mbi_id").alias("current_bene_mbi_id"),
+        F.col("enroll_month").alias("enrollment_start_date"),
+        month_end("enroll_month").alias("enrollment_end_date"),
+        year_month_key("enroll_month").alias("bene_member_month"), "file_name")
+
+
 def _latest_turnover(staged: Staged) -> DataFrame:
     return enrich.turnover_side(selection.latest_turnover(staged.turnover, staged.calendar))
 
@@ -306,4 +351,5 @@ def enrollment(staged: Staged) -> DataFrame:
 
 def provider_attribution(staged: Staged) -> DataFrame:
     """Practice and clinician of each enrolled beneficiary-month (nulls kept)."""
-    return versions.enrolled(current_assignment(staged)).select(*attribution_columns())
+    return versions.enrolled(authoritative_months(staged, with_practice=True)).select(
+        *attribution_columns())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions import casting
 from rosterflow.functions.deliveries import delivery_tags
 from rosterflow.operators import staging, versions
+from rosterflow.plans import core
 from rosterflow.plans.core import Staged
 from rosterflow.sources import layouts as L
 from rosterflow.sources.calendar import calendar_keys
@@ -164,8 +165,8 @@ def orphan_side_rows(staged: Staged) -> DataFrame:
 
 def superseded_months_audit(staged: Staged) -> DataFrame:
     """Beneficiary-months whose first-ranked version is not from the best period received."""
-    months = versions.enrollment_months(versions.with_fingerprint(staged.roster), staged.calendar)
-    first = versions.first_versions(months, versions.roster_order() + versions.conflict_order())
+    months = versions.enrollment_months(staged.roster.select(*core.VERSION_KEYS), staged.calendar)
+    first = versions.first_versions(months, versions.narrow_order())
     best = versions.best_priority_from_periods(staged.roster_any_layout, staged.calendar)
     audited = versions.join_best_priority(first.where(F.col("enroll_month").isNotNull()), best)
     return audited.where(~F.col("priority").eqNullSafe(F.col("min_priority"))).select(

@@ -21,8 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def monthly_enrollment_counts(enrollment: DataFrame) -> DataFrame:
-    return enrollment.groupBy("enrollment_start_date").agg(
-        F.countDistinct("current_bene_mbi_id").alias("members"))
+    return enrollment.groupBy("enrollment_start_date").agg(F.count(F.lit(1)).alias("members"))
 
 
 def enrollment_spans(enrollment: DataFrame) -> DataFrame:
@@ -153,9 +152,9 @@ def member_months_by_age_sex(enrollment: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("members"))
 
 
-def approx_members_per_month(attribution: DataFrame) -> DataFrame:
-    return attribution.groupBy("year_month").agg(
-        F.approx_count_distinct("person_id", APPROX_DISTINCT_RSD).cast("double")
+def approx_members_per_month(enrollment: DataFrame) -> DataFrame:
+    return enrollment.groupBy(F.col("bene_member_month").alias("year_month")).agg(
+        F.approx_count_distinct("current_bene_mbi_id", APPROX_DISTINCT_RSD).cast("double")
         .alias("approx_members"))
 
 
@@ -182,7 +181,7 @@ def heavy_practices(attribution: DataFrame, share: float = HEAVY_SHARE) -> DataF
     rows = attribution.where(F.col("payer_attributed_provider_practice").isNotNull())
     counts = rows.groupBy(F.col("payer_attributed_provider_practice").alias("master_id")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * share) \
         .select("master_id", F.col("n").cast("double").alias("approx_member_months"))
 
@@ -232,22 +231,20 @@ def enrollment_change(before: DataFrame, after: DataFrame) -> DataFrame:
 def attribution_stability(attribution: DataFrame) -> DataFrame:
     """Per practice and month, how many attributed beneficiaries stay with it the next month.
 
-    Each attributed month joins the same beneficiary's following calendar month (one row per
-    beneficiary-month on each side, so the join is one-to-one); ``retained`` counts those still
-    attributed to the same practice and ``retention`` is their share of ``members``.
+    Each attributed month looks ahead to the beneficiary's next one; ``retained`` counts those where
+    that is the following calendar month with the same practice, and ``retention`` is their share of
+    ``members``.
     """
     rows = attribution.where(F.col("payer_attributed_provider_practice").isNotNull()).select(
         "person_id",
         F.to_date(F.concat(F.col("year_month"), F.lit("01")), "yyyyMMdd").alias("_month"),
         F.col("payer_attributed_provider_practice").alias("master_id"),
     )
-    following = rows.select(
-        "person_id",
-        F.add_months("_month", -1).alias("_month"),
-        F.col("master_id").alias("_next_practice"),
-    )
-    joined = rows.join(following, ["person_id", "_month"], "left")
-    return joined.groupBy("master_id", F.date_format("_month", "yyyyMM").alias("year_month")).agg(
+    w = Window.partitionBy("person_id").orderBy("_month")
+    stays = ((F.lead("_month").over(w) == F.add_months("_month", 1))
+             & (F.lead("master_id").over(w) == F.col("master_id")))
+    return rows.withColumn("_stays", stays).groupBy(
+        "master_id", F.date_format("_month", "yyyyMM").alias("year_month")).agg(
         F.count(F.lit(1)).alias("members"),
-        F.count_if(F.col("_next_practice") == F.col("master_id")).cast("long").alias("retained"),
+        F.count_if("_stays").cast("long").alias("retained"),
     ).withColumn("retention", F.col("retained") / F.col("members"))

@@ -15,6 +15,7 @@ from rosterflow.functions.deliveries import delivery_tags
 from rosterflow.functions import casting
 from rosterflow.functions.months import month_end, year_month_key
 from rosterflow.operators import enrich, selection, versions
+from rosterflow.plans import core
 from rosterflow.plans.core import Staged
 from rosterflow.sources import layouts as L
 from rosterflow.sources.calendar import CALENDAR_COLUMNS
@@ -148,8 +149,8 @@ VERSION_COLUMNS = ["bene_mbi_id", "enroll_month", "performance_year", "file_peri
 
 
 def _roster_versions(staged: Staged) -> DataFrame:
-    months = versions.enrollment_months(versions.with_fingerprint(staged.roster), staged.calendar)
-    return versions.rank_versions(months, versions.roster_order() + versions.conflict_order())
+    months = versions.enrollment_months(staged.roster.select(*core.VERSION_KEYS), staged.calendar)
+    return versions.rank_versions(months, versions.narrow_order())
 
 
 def rank_month_versions(staged: Staged) -> DataFrame:
@@ -171,10 +172,7 @@ def join_best_priority(staged: Staged) -> DataFrame:
 
 def authoritative_filter(staged: Staged) -> DataFrame:
     """First-ranked versions from the best period received, flags 0 and null kept."""
-    months = versions.enrollment_months(versions.with_fingerprint(staged.roster), staged.calendar)
-    first = versions.first_versions(months, versions.roster_order() + versions.conflict_order())
-    best = versions.best_priority_from_periods(staged.roster_any_layout, staged.calendar)
-    return versions.authoritative(first, best).select(
+    return core.authoritative_months(staged).select(
         "bene_mbi_id", "enroll_month", "file_name", "performance_year", "file_period",
         "priority", "enroll_flag")
 

@@ -90,8 +90,18 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch for ch in text)
 
 
+def check_file_names(spark: SparkSession, root: str) -> None:
+    """Fail if a CSV file under ``root`` belongs to no report table, since it would not be read."""
+    known = "|".join(str(n) for n in TABLE_NUMBERS.values())
+    paths = _reader(spark, "*.[cC][sS][vV]").format("binaryFile").load(root).select("path")
+    unknown = [r.path for r in paths.where(~F.col("path").rlike(rf"_1-({known})\.csv$")).limit(5).collect()]
+    if unknown:
+        raise ValueError(f"no report table for files {unknown}")
+
+
 def ingest_report_files(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All six report layouts as raw text tables."""
+    """All six report layouts as raw text tables; fails if a CSV file belongs to none of them."""
+    check_file_names(spark, root)
     return {t: read_report_csv(spark, root, t) for t in L.TABLE_NAMES}
 
 

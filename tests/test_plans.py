@@ -40,9 +40,9 @@ def test_roster_shuffled_once_by_beneficiary(spark, folder):
     by_bene = [k for k in hashed if k.startswith("bene_mbi_id#") and k.count("#") == 1]
     collapse = [k for k in hashed if k.count("#") > 4 and "bene_mbi_id#" in k]
     others = [k for k in hashed if k not in by_bene and k not in collapse]
-    # Each of the six inputs: one map-side combined aggregate that collapses exact copies,
+    # Each of the three inputs: one map-side combined aggregate that collapses exact copies,
     # then one partitioning by beneficiary that every join and the month ranking reuse.
-    assert len(by_bene) == 6 and len(collapse) == 6
+    assert len(by_bene) == 3 and len(collapse) == 3
     # The only other shuffles are the two small aggregates behind the best-priority table.
     assert all(k.startswith("performance_year#") for k in others) and len(others) == 2
     assert "BroadcastExchange" in text
@@ -57,3 +57,16 @@ def test_month_ranking_needs_no_extra_shuffle(spark, folder):
         copy_count = keys.count("#") > 4 and "enroll_month" not in keys
         assert single_bene or copy_count, keys
     assert not any("enroll_month" in k for k in hashed)
+
+
+@pytest.mark.parametrize("name", ["member_month_keys", "monthly_enrollment_counts", "enrollment_spans",
+                                  "rank_month_versions", "provider_attribution"])
+def test_narrow_results_read_few_roster_columns(spark, folder, name):
+    """The id, the file name and the twelve flags settle these results."""
+    buffer = io.StringIO()
+    with redirect_stdout(buffer):
+        getattr(jobs, name)(spark, folder).explain("formatted")
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", buffer.getvalue())
+    roster = [columns for columns in scans if "enrollflag1" in columns]
+    assert roster and all(len(re.split(r",(?![^(]*\))", columns)) <= 14 for columns in roster)
+    assert not any("hcc_col" in columns for columns in scans)

@@ -138,7 +138,7 @@ def test_approximate_reports_within_bounds(attribution_rows, staged):
     exact = defaultdict(set)
     for r in attribution_rows:
         exact[r.year_month].add(r.person_id)
-    for r in reports.approx_members_per_month(core.provider_attribution(staged)).collect():
+    for r in reports.approx_members_per_month(core.enrolled_months(staged)).collect():
         n = len(exact[r.year_month])
         assert abs(r.approx_members - n) <= 0.05 * n
 
