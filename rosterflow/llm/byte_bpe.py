@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +107,9 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoding = load_encoding(ranks)
-        return pa.array([encode(encoding, x.as_py()) for x in texts], pa.list_(pa.int32()))
+        own = [np.array(encode(encoding, x.as_py()), np.int32) for x in texts]
+        ends = np.cumsum([0] + [len(x) for x in own]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(own or [np.zeros(0, np.int32)])))
 
     return docs.withColumn("token_ids", ids(F.coalesce("text", F.lit(""))))
 

@@ -300,7 +300,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     keyed = docs.where(words).withColumn("_node", F.md5(text_bytes()))
     # The id is part of the key, which spreads the copies of a frequent text.
     same = (keyed["_node"] == best["_node"]) & keyed["doc_id"].eqNullSafe(best["_first"])
-    kept = keyed.join(best, same, "left_semi").dropDuplicates(["_node"]).drop("_node")
+    kept = keyed.join(best, same, "left_semi").dropDuplicates(["_node", "doc_id"]).drop("_node")
     return kept.union(docs.where(~words))
 
 
