@@ -1,27 +1,29 @@
 """Runnable jobs: each takes a Spark session and the folder holding the raw report tables.
 
-The folder holds one Parquet file per raw table (``alr_roster.parquet`` and so on).  Each job
-returns a lazy DataFrame; nothing runs until the caller acts on it.
+The folder holds one Parquet file per raw table (``alr_roster.parquet`` and so on).  Jobs that publish
+write their tables and return them as read back; all others return a lazy DataFrame, and nothing runs until
+the caller acts on it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+
 from rosterflow import session
 from rosterflow.plans import build, core, incremental, quality, reports, steps
 from rosterflow.sources import calendar as cal
+from rosterflow.sources.publish import INPUT_LAYER, RAW_DATA, namespace, publish_table
 from rosterflow.sources.raw import read_report_tables, source_scan as scan_sources
 
 # Performance year of the "before" snapshot compared with the full result by default.
 BEFORE_YEAR = 2025
 
 
-def _output_root(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run's published tables, under the cluster's shared folder."""
-    return f"{session.shared_folder(spark)}/rosterflow/{job}/{uuid.uuid4().hex}"
+def _root(spark: SparkSession, root: str | None) -> str:
+    """Where tables are published: the caller's folder, or one under the cluster's shared folder."""
+    return root or f"{session.shared_folder(spark)}/rosterflow/tables"
 
 
 def _staged(spark: SparkSession, folder: str, co_partition: bool = True) -> core.Staged:
@@ -29,6 +31,7 @@ def _staged(spark: SparkSession, folder: str, co_partition: bool = True) -> core
 
 
 def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    session.tune(spark)  # typing must fail on bad text whatever the session was set to
     return read_report_tables(spark, folder)
 
 
@@ -168,20 +171,28 @@ def member_month_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # Main outputs --------------------------------------------------------------------------------
 
-def assignment_history(spark: SparkSession, folder: str) -> DataFrame:
-    return core.assignment_history(_staged(spark, folder))
+def assignment_history(spark: SparkSession, folder: str, root: str | None = None,
+                       prefix: str | None = None) -> DataFrame:
+    return publish_table(spark, core.assignment_history(_staged(spark, folder)), _root(spark, root),
+                         namespace(INPUT_LAYER, prefix), "assignment_history")
 
 
-def current_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    return core.current_assignment(_staged(spark, folder))
+def current_assignment(spark: SparkSession, folder: str, root: str | None = None,
+                       prefix: str | None = None) -> DataFrame:
+    return publish_table(spark, core.current_assignment(_staged(spark, folder)), _root(spark, root),
+                         namespace(INPUT_LAYER, prefix), "current_assignment")
 
 
-def enrollment(spark: SparkSession, folder: str) -> DataFrame:
-    return core.enrollment(_staged(spark, folder))
+def enrollment(spark: SparkSession, folder: str, root: str | None = None,
+               prefix: str | None = None) -> DataFrame:
+    return publish_table(spark, core.enrollment(_staged(spark, folder)), _root(spark, root),
+                         namespace(RAW_DATA, prefix), "enrollment")
 
 
-def provider_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return core.provider_attribution(_staged(spark, folder))
+def provider_attribution(spark: SparkSession, folder: str, root: str | None = None,
+                         prefix: str | None = None) -> DataFrame:
+    return publish_table(spark, core.provider_attribution(_staged(spark, folder)), _root(spark, root),
+                         namespace(INPUT_LAYER, prefix), "provider_attribution")
 
 
 def enrollment_as_of_year(spark: SparkSession, folder: str, year: int = BEFORE_YEAR) -> DataFrame:
@@ -200,15 +211,15 @@ def enrollment_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribution_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.attribution_changes(provider_attribution(spark, folder))
+    return reports.attribution_changes(core.provider_attribution(_staged(spark, folder)))
 
 
 def practice_panel_months(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.practice_panel_months(provider_attribution(spark, folder))
+    return reports.practice_panel_months(core.provider_attribution(_staged(spark, folder)))
 
 
 def clinician_panel_months(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.clinician_panel_months(provider_attribution(spark, folder))
+    return reports.clinician_panel_months(core.provider_attribution(_staged(spark, folder)))
 
 
 def winning_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,19 +236,19 @@ def monthly_risk_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hcc_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hcc_prevalence(enrollment(spark, folder))
+    return reports.hcc_prevalence(core.enrollment(_staged(spark, folder)))
 
 
 def county_member_months(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.county_member_months(enrollment(spark, folder))
+    return reports.county_member_months(core.enrollment(_staged(spark, folder)))
 
 
 def attribution_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.attribution_coverage(provider_attribution(spark, folder))
+    return reports.attribution_coverage(core.provider_attribution(_staged(spark, folder)))
 
 
 def member_months_by_age_sex(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.member_months_by_age_sex(enrollment(spark, folder))
+    return reports.member_months_by_age_sex(core.enrollment(_staged(spark, folder)))
 
 
 def approx_members_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,24 +261,23 @@ def approx_risk_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heavy_practices_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.heavy_practices(provider_attribution(spark, folder))
+    return reports.heavy_practices(core.provider_attribution(_staged(spark, folder)))
 
 
 def attribution_stability(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.attribution_stability(provider_attribution(spark, folder))
+    return reports.attribution_stability(core.provider_attribution(_staged(spark, folder)))
 
 
 def top_practices_by_member_months(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_practices_by_member_months(provider_attribution(spark, folder))
+    return reports.top_practices_by_member_months(core.provider_attribution(_staged(spark, folder)))
 
 
 def deceased_enrolled_months(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.deceased_enrolled_months(enrollment(spark, folder))
+    return reports.deceased_enrolled_months(core.enrollment(_staged(spark, folder)))
 
 
 def history_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
-    staged = _staged(spark, folder)
-    return reports.history_fanout_report(staged.roster, core.assignment_history(staged))
+    return reports.history_fanout_report(_staged(spark, folder))
 
 
 def enrollment_change_between_years(spark: SparkSession, folder: str,
@@ -321,28 +331,31 @@ def beneficiary_identity_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 # Publishing ----------------------------------------------------------------------------------
 
-def full_build(spark: SparkSession, folder: str) -> DataFrame:
-    return build.full_build(spark, _staged(spark, folder), _output_root(spark, "full_build"))
+def full_build(spark: SparkSession, folder: str, root: str | None = None,
+               prefix: str | None = None) -> DataFrame:
+    return build.full_build(spark, _staged(spark, folder), _root(spark, root), prefix)
 
 
-def publish_views(spark: SparkSession, folder: str) -> DataFrame:
-    return build.publish_staged_views(_staged(spark, folder, co_partition=False))
+def publish_views(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    return build.publish_staged_views(_staged(spark, folder, co_partition=False), prefix)
 
 
-def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return build.publish_tables(spark, _staged(spark, folder), _output_root(spark, "tables"))
+def publish_tables(spark: SparkSession, folder: str, root: str | None = None,
+                   prefix: str | None = None) -> DataFrame:
+    return build.publish_tables(spark, _staged(spark, folder), _root(spark, root), prefix)
 
 
-def publish_partitioned_history(spark: SparkSession, folder: str) -> DataFrame:
-    return build.publish_partitioned_history(spark, _staged(spark, folder),
-                                             _output_root(spark, "history_by_year"))
+def publish_partitioned_history(spark: SparkSession, folder: str, root: str | None = None,
+                                prefix: str | None = None) -> DataFrame:
+    return build.publish_partitioned_history(spark, _staged(spark, folder), _root(spark, root), prefix)
 
 
-def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return build.quarantine_cast_failures(spark, folder, _output_root(spark, "quarantine"))
+def cast_failures(spark: SparkSession, folder: str, root: str | None = None,
+                  prefix: str | None = None) -> DataFrame:
+    return build.quarantine_cast_failures(spark, folder, _root(spark, root), prefix)
 
 
 def incremental_enrollment_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the deliveries one at a time to a fresh persisted enrollment store."""
-    store = incremental.EnrollmentStore(spark, _output_root(spark, "incremental"))
-    return incremental.refresh_all(spark, _raw(spark, folder), store)
+    root = f"{session.shared_folder(spark)}/rosterflow/incremental/{uuid.uuid4().hex}"
+    return incremental.refresh_all(spark, _raw(spark, folder), incremental.EnrollmentStore(spark, root))

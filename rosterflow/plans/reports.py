@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.months import completed_years
+from rosterflow.operators import enrich, selection
+from rosterflow.plans.core import Staged
 from rosterflow.sources.layouts import TURNOVER_REASONS
 
 # Relative standard deviation asked of the distinct-count sketch; keeps estimates well inside
@@ -204,14 +206,22 @@ def deceased_enrolled_months(enrollment: DataFrame) -> DataFrame:
         "current_bene_mbi_id", "enrollment_start_date", "bene_death_date")
 
 
-def history_fanout_report(roster: DataFrame, history: DataFrame) -> DataFrame:
-    """Staged roster rows and the history rows they yield, per report period."""
-    keys = ["performance_year", "file_period"]
-    r = roster.groupBy(*keys).agg(F.count(F.lit(1)).alias("roster_rows"))
-    h = history.groupBy(*keys).agg(F.count(F.lit(1)).alias("history_rows"))
-    joined = r.join(h, [r[k].eqNullSafe(h[k]) for k in keys], "left")
-    return joined.select(*[r[k] for k in keys], "roster_rows",
-                         F.coalesce("history_rows", F.lit(0)).alias("history_rows"))
+def history_fanout_report(staged: Staged) -> DataFrame:
+    """Staged roster rows and the history rows they yield, per report period.
+
+    A roster row yields twelve months for each combination of its side rows, so counting the matches of
+    each key gives the number of history rows without building or ranking them.
+    """
+    keys = enrich.PERIOD_KEYS
+    practices = enrich.practice_choices(selection.top_practice(staged.practice_visits),
+                                        selection.top_clinician(staged.clinician_visits))
+    rows = staged.roster.groupBy(*keys).agg(F.count(F.lit(1)).alias("roster_rows"))
+    history_rows = F.col("roster_rows") * 12
+    for i, side in enumerate([practices, staged.voluntary, staged.underserved]):
+        rows = rows.join(side.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_side{i}")), keys, "left")
+        history_rows = history_rows * F.coalesce(f"_side{i}", F.lit(1))
+    return rows.groupBy("performance_year", "file_period").agg(
+        F.sum("roster_rows").alias("roster_rows"), F.sum(history_rows).alias("history_rows"))
 
 
 def enrollment_change(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ grouped by their header line and each group is read with that header as its sche
 reader then checks every file's header against it (``enforceSchema`` off), so a file whose
 columns do not match its group fails instead of silently shifting values.  ``file_name`` is
 the file's base name and ``directory_name`` its folder relative to the landing root, written
-``/a/b/``.  A layout column missing from a file fails the read.
+``/a/b/``, or null for the root itself.  A layout column missing from a file fails the read.
 
 Finding the headers is one narrow pass over the text (lines holding the id column's name),
 grouped to the distinct headers; the file list per header is file metadata, of the same size
@@ -77,7 +77,7 @@ def read_report_csv(spark: SparkSession, root: str, table: str) -> DataFrame:
         relative = F.regexp_replace(folder, r"^(file:)?/*" + _escape(base.lstrip("/")), "")
         parts.append(df.select(
             *[F.col(lowered[c.lower()]).alias(c) for c in needed],
-            F.concat(relative, F.lit("/")).alias("directory_name"),
+            F.when(relative != "", F.concat(relative, F.lit("/"))).alias("directory_name"),
             F.url_decode(F.col("_metadata.file_name")).alias("file_name"),
         ))
     if not parts:

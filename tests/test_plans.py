@@ -10,6 +10,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from rosterflow import jobs
+from rosterflow.plans import core
 
 
 def plan_text(df) -> str:
@@ -34,7 +35,7 @@ def test_no_python_and_no_cartesian(spark, folder, name):
 
 def test_roster_shuffled_once_by_beneficiary(spark, folder):
     """Joins and the month ranking reuse one hash partitioning of each input by beneficiary."""
-    text = plan_text(jobs.provider_attribution(spark, folder))
+    text = plan_text(core.provider_attribution(core.Staged.read(spark, folder)))
     exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", text)
     hashed = [keys for kind, keys in exchanges if kind == "hashpartitioning"]
     by_bene = [k for k in hashed if k.startswith("bene_mbi_id#") and k.count("#") == 1]
@@ -50,7 +51,7 @@ def test_roster_shuffled_once_by_beneficiary(spark, folder):
 
 def test_month_ranking_needs_no_extra_shuffle(spark, folder):
     """History shuffles inputs (copy counts, then beneficiary), never the month rows."""
-    text = plan_text(jobs.assignment_history(spark, folder))
+    text = plan_text(core.assignment_history(core.Staged.read(spark, folder)))
     hashed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
     for keys in hashed:
         single_bene = keys.startswith("bene_mbi_id#") and keys.count("#") == 1
@@ -60,7 +61,7 @@ def test_month_ranking_needs_no_extra_shuffle(spark, folder):
 
 
 @pytest.mark.parametrize("name", ["member_month_keys", "monthly_enrollment_counts", "enrollment_spans",
-                                  "rank_month_versions", "provider_attribution"])
+                                  "rank_month_versions", "practice_panel_months"])
 def test_narrow_results_read_few_roster_columns(spark, folder, name):
     """The id, the file name and the twelve flags settle these results."""
     buffer = io.StringIO()
