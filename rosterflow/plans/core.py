@@ -278,7 +278,7 @@ def assignment_history(staged: Staged) -> DataFrame:
     if staged.unpartitioned is None:
         ranked = versions.rank_versions(
             _history_rows(staged, full_fanout=True),
-            versions.roster_order() + versions.side_order() + versions.conflict_order())
+            versions.roster_order() + versions.conflict_order() + versions.side_order())
         return ranked.select(*HISTORY_COLUMNS)
     u = staged.unpartitioned
 
@@ -303,7 +303,7 @@ def assignment_history(staged: Staged) -> DataFrame:
                     * F.coalesce("_underserved_copies", F.lit(1)))
     )
     months = versions.enrollment_months(rows, staged.calendar)
-    order = versions.roster_order() + versions.side_order() + versions.conflict_order()
+    order = versions.roster_order() + versions.conflict_order() + versions.side_order()
     w = (Window.partitionBy(*versions.MONTH_KEYS).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     last = F.sum(COPIES).over(w)

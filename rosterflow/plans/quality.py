@@ -128,21 +128,20 @@ ENTITY_KEYS = {
 
 
 def conflicting_file_rows(raw: dict[str, DataFrame]) -> DataFrame:
-    """Entities listed in one file by more than one distinct row."""
+    """Entities listed in one file by more than one distinct row.
+
+    An entity is a beneficiary, with the practice and clinician in the visit tables; ``master_id`` and
+    ``npi_used`` are null where they are not part of it.
+    """
     frames = []
     for name, df in raw.items():
         extra = ENTITY_KEYS.get(name, [])
-        distinct_rows = df.distinct()
-        per_entity = distinct_rows.groupBy("file_name", "bene_mbi_id", *extra).agg(
+        per_entity = df.distinct().groupBy("file_name", "bene_mbi_id", *extra).agg(
             F.count(F.lit(1)).alias("versions")).where("versions > 1")
-        if not extra:
-            sub_key = F.lit("")
-        elif len(extra) == 1:
-            sub_key = F.col(extra[0])
-        else:
-            sub_key = F.concat(F.col(extra[0]), F.lit("|"), F.col(extra[1]))
-        frames.append(per_entity.select(F.lit(name).alias("table_name"), "file_name",
-                                        "bene_mbi_id", sub_key.alias("sub_key"), "versions"))
+        parts = [(F.col(c) if c in extra else F.lit(None).cast("string")).alias(c)
+                 for c in ("master_id", "npi_used")]
+        frames.append(per_entity.select(F.lit(name).alias("table_name"), "file_name", "bene_mbi_id", *parts,
+                                        "versions"))
     return _union(frames)
 
 

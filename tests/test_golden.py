@@ -80,9 +80,13 @@ def test_earliest_performance_year_wins(spark):
     assert got[dt.date(2024, 12, 1)] == golden.file_name(8, "alr_roster")
 
 
-def test_current_equals_first_authoritative_history_rows(staged):
+def test_current_equals_first_authoritative_history_rows(spark):
     from rosterflow.operators import versions
 
+    # H is listed twice in one file with different values, and has repeated side rows.
+    rows = golden.scenario_rows()
+    rows["alr_roster"] += [golden.roster_row("H", 4) | {"geo_ssa_cnty_cd_name": c} for c in ("Other", "Third")]
+    staged = core.Staged.from_raw(spark, golden.frames(spark, rows))
     history = core.assignment_history(staged)
     best = versions.best_priority_per_month(history)
     first = versions.authoritative(history.where("row_number = 1"), best)

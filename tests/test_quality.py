@@ -59,10 +59,8 @@ def test_conflicting_file_rows(spark, folder):
                    + tuple(r[cols.index(c)] for c in extra)] += 1
         for g, n in groups.items():
             if n > 1:
-                sub = "" if not extra else g[2] if len(extra) == 1 else (
-                    None if None in g[2:] else f"{g[2]}|{g[3]}")
-                expected[(t, g[0], g[1], sub)] = n
-    got = {(r.table_name, r.file_name, r.bene_mbi_id, r.sub_key): r.versions
+                expected[(t, *g, *[None] * (4 - len(g)))] = n
+    got = {(r.table_name, r.file_name, r.bene_mbi_id, r.master_id, r.npi_used): r.versions
            for r in jobs.conflicting_file_rows(spark, folder).collect()}
     assert got == expected
 
