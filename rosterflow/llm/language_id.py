@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.common import fold, read_table, unit_hash
+from rosterflow.llm.hashing import column_bytes
 
 BUCKETS = 1 << 16
 SAMPLE = 1_000  # training texts of each language
@@ -78,7 +80,7 @@ def _document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(b.astype(np.int32).tobytes(), n.astype(np.int32).tobytes()) for b, n in _each(batch["text"])]
+        rows = [(b.astype(np.uint16).tobytes(), n.astype(np.float32).tobytes()) for b, n in _each(batch["text"])]
         yield pa.RecordBatch.from_pydict({
             "lang": batch["lang"], "buckets": pa.array([b for b, _ in rows], pa.binary()),
             "counts": pa.array([n for _, n in rows], pa.binary())})
@@ -157,11 +159,18 @@ def fit(docs: DataFrame, sample: int = SAMPLE, sample_chars: int = SAMPLE_CHARS,
     texts[frequency["bucket"].to_numpy()] = frequency["texts"].to_numpy()
     idf = np.log((rows.count() + 1) / (texts + 1)) + 0.05
 
+    # The texts stay slices of two flat arrays, which take little memory and give it back at once.
+    order = pc.sort_indices(drawn, [(c, "ascending") for c in ("lang", "buckets", "counts")]).to_numpy()
+    truths = [names.index(x) for x in drawn["lang"].to_pylist()]
+    data, ends = column_bytes(drawn["buckets"])
+    buckets, ends = data.view(np.uint16), ends // 2
+    values = column_bytes(drawn["counts"])[0].view(np.float32).copy()
     examples = []
-    for lang, buckets, counts in sorted(zip(*(drawn[c].to_pylist() for c in ("lang", "buckets", "counts")))):
-        at = np.frombuffer(buckets, np.int32)
-        values = np.frombuffer(counts, np.int32) * idf[at]
-        examples.append((at, values / values.sum(), names.index(lang)))
+    for i in order:
+        own = slice(ends[i], ends[i + 1])
+        values[own] *= idf[buckets[own]]
+        values[own] /= values[own].sum()
+        examples.append((buckets[own], values[own], truths[i]))
     kept = examples[::5]
     weights = train_weights([x for i, x in enumerate(examples) if i % 5] or examples, len(names))
     outputs = np.array([values @ weights[at] for at, values, _ in kept]).reshape(len(kept), len(names))
