@@ -17,12 +17,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Accepted date forms: a regular expression guarding each Spark datetime pattern.
-DATE_FORMS = [
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-]
-TIMESTAMP_FORM = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss")
+# Forms a date column can be declared in: a regular expression guarding each Spark datetime pattern.
+DATE_FORMS = {
+    "MM/DD/YYYY": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
+    "YYYYMMDD": (r"^[0-9]{8}$", "yyyyMMdd"),
+    "YYYY-MM-DD": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    "YYYY-MM-DD HH:MI:SS": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
+}
+REPORT_DATE_FORM = "MM/DD/YYYY"
 
 SCORE_SCALE = 2
 # Wide enough for every int value plus the fractional digits the reports carry.
@@ -39,10 +41,11 @@ def _quoted(name: str) -> str:
 
 # SQL forms of the rules, used to type wide tables in one ``selectExpr`` call.
 
-def date_sql(name: str) -> str:
+def date_sql(name: str, form: str = REPORT_DATE_FORM) -> str:
+    """Date in the column's declared form, else in an ISO form."""
     c = _quoted(name)
-    (p1, f1), (p2, f2) = DATE_FORMS
-    pt, ft = TIMESTAMP_FORM
+    (p2, f2), (pt, ft) = DATE_FORMS["YYYY-MM-DD"], DATE_FORMS["YYYY-MM-DD HH:MI:SS"]
+    p1, f1 = (p2, f2) if form == "YYYY-MM-DD HH:MI:SS" else DATE_FORMS[form]
     return (f"CASE WHEN {c} RLIKE '{p1}' THEN try_to_date({c}, '{f1}') "
             f"WHEN {c} RLIKE '{p2}' THEN try_to_date({c}, '{f2}') "
             f"WHEN {c} RLIKE '{pt}' THEN to_date(try_to_timestamp({c}, '{ft}')) END")
@@ -62,8 +65,7 @@ def int_sql(name: str) -> str:
 def parse_report_date(text: Column | str) -> Column:
     """Date from report text by the accepted forms, null when no form fits."""
     t = _col(text)
-    (p1, f1), (p2, f2) = DATE_FORMS
-    pt, ft = TIMESTAMP_FORM
+    (p1, f1), (p2, f2), (pt, ft) = (DATE_FORMS[x] for x in (REPORT_DATE_FORM, "YYYY-MM-DD", "YYYY-MM-DD HH:MI:SS"))
     return (
         F.when(t.rlike(p1), F.try_to_date(t, f1))
         .when(t.rlike(p2), F.try_to_date(t, f2))

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow import session
-from rosterflow.plans import build, core, incremental, quality, reports, steps
+from rosterflow.plans import build, care, core, incremental, quality, reports, steps
 from rosterflow.sources import calendar as cal
 from rosterflow.sources.publish import INPUT_LAYER, RAW_DATA, namespace, publish_table
 from rosterflow.sources.raw import read_report_tables, source_scan as scan_sources
@@ -287,6 +287,14 @@ def enrollment_change_between_years(spark: SparkSession, folder: str,
                                      core.enrollment(staged))
 
 
+def care_flow_between_practices(spark: SparkSession, folder: str) -> DataFrame:
+    return care.care_flow_between_practices(_staged(spark, folder))
+
+
+def clinician_shared_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return care.clinician_shared_patients(_staged(spark, folder, co_partition=False))
+
+
 # Data quality --------------------------------------------------------------------------------
 
 def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,6 +337,10 @@ def beneficiary_identity_drift(spark: SparkSession, folder: str) -> DataFrame:
     return quality.beneficiary_identity_drift(_raw(spark, folder))
 
 
+def turnover_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.turnover_reconciliation(_staged(spark, folder, co_partition=False))
+
+
 # Publishing ----------------------------------------------------------------------------------
 
 def full_build(spark: SparkSession, folder: str, root: str | None = None,
@@ -350,6 +362,11 @@ def publish_partitioned_history(spark: SparkSession, folder: str, root: str | No
     return build.publish_partitioned_history(spark, _staged(spark, folder), _root(spark, root), prefix)
 
 
+def publish_flat_enrollment(spark: SparkSession, folder: str, root: str | None = None,
+                            prefix: str | None = None) -> DataFrame:
+    return build.publish_flat_enrollment(spark, _staged(spark, folder), _root(spark, root), prefix)
+
+
 def cast_failures(spark: SparkSession, folder: str, root: str | None = None,
                   prefix: str | None = None) -> DataFrame:
     return build.quarantine_cast_failures(spark, folder, _root(spark, root), prefix)

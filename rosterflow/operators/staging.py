@@ -24,10 +24,11 @@ def check_layout(raw: DataFrame, table: str) -> None:
         raise ValueError(f"{table} is missing layout columns: {missing}")
 
 
-def typed_sql(name: str, rule: str, scale: int = casting.SCORE_SCALE) -> str:
+def typed_sql(name: str, rule: str, scale: int = casting.SCORE_SCALE,
+              date_form: str = casting.REPORT_DATE_FORM) -> str:
     """SQL expression typing one raw column by its rule."""
     if rule == L.DATE:
-        return casting.date_sql(name)
+        return casting.date_sql(name, date_form)
     if rule == L.SCORE:
         return casting.score_sql(name, scale)
     if rule == L.INT:
@@ -35,10 +36,12 @@ def typed_sql(name: str, rule: str, scale: int = casting.SCORE_SCALE) -> str:
     return f"`{name}`"
 
 
-def staged_sql(table: str, scale: int = casting.SCORE_SCALE, typed: bool = True) -> list[str]:
+def staged_sql(table: str, scale: int = casting.SCORE_SCALE, typed: bool = True,
+               date_forms: dict[str, str] | None = None) -> list[str]:
     """Output columns of a staged table in layout order, numbered roster columns as arrays.
 
-    With ``typed=False`` every column stays text (the shape of ingested text files).
+    With ``typed=False`` every column stays text (the shape of ingested text files).  ``date_forms`` names the
+    form of date columns that differ from the reports' usual one.
     """
     rules = dict(L.LAYOUTS[table])
     arrays = L.ROSTER_ARRAYS if table == L.ROSTER else {}
@@ -46,7 +49,8 @@ def staged_sql(table: str, scale: int = casting.SCORE_SCALE, typed: bool = True)
     packed = {m for members in arrays.values() for m in members}
 
     def one(name: str) -> str:
-        return typed_sql(name, rules[name], scale) if typed else f"`{name}`"
+        form = (date_forms or {}).get(name, casting.REPORT_DATE_FORM)
+        return typed_sql(name, rules[name], scale, form) if typed else f"`{name}`"
 
     out = []
     for name, _ in L.LAYOUTS[table]:
@@ -58,14 +62,16 @@ def staged_sql(table: str, scale: int = casting.SCORE_SCALE, typed: bool = True)
     return out
 
 
-def stage(raw: DataFrame, table: str, scale: int = casting.SCORE_SCALE) -> DataFrame:
+def stage(raw: DataFrame, table: str, scale: int = casting.SCORE_SCALE,
+          date_forms: dict[str, str] | None = None) -> DataFrame:
     """Typed and delivery-tagged rows of one raw report table, in one projection."""
     check_layout(raw, table)
-    return raw.selectExpr(*staged_sql(table, scale), *delivery_tags_sql("file_name"))
+    return raw.selectExpr(*staged_sql(table, scale, date_forms=date_forms), *delivery_tags_sql("file_name"))
 
 
-def stage_roster(raw: DataFrame, scale: int = casting.SCORE_SCALE) -> DataFrame:
-    return stage(raw, L.ROSTER, scale)
+def stage_roster(raw: DataFrame, scale: int = casting.SCORE_SCALE,
+                 date_forms: dict[str, str] | None = None) -> DataFrame:
+    return stage(raw, L.ROSTER, scale, date_forms)
 
 
 def stage_practice_visits(raw: DataFrame) -> DataFrame:

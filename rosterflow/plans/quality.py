@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions import casting
@@ -201,3 +201,28 @@ def beneficiary_identity_drift(raw: dict[str, DataFrame]) -> DataFrame:
     ]).distinct()
     return details.groupBy("bene_mbi_id").agg(F.count(F.lit(1)).alias("variants")) \
         .where("variants > 1")
+
+
+def turnover_reconciliation(staged: Staged) -> DataFrame:
+    """Beneficiaries who left the roster without a reported reason, or are reported gone but still listed.
+
+    A performance year's periods run from its initial report through its four quarters; periods without roster
+    rows are skipped.  Each period is compared with the one before it.
+    """
+    year, period = F.col("performance_year"), F.col("file_period")
+    periods = F.array(F.concat(F.lit("Y"), year), *(F.concat(year, F.lit(f"Q{n}")) for n in range(1, 5)))
+    keys = ["performance_year", "file_period", "bene_mbi_id"]
+    known = F.array_contains(periods, period)
+    listed = staged.roster.where(known).select(*keys).distinct()
+    # At most five rows for each year.
+    order = Window.partitionBy("performance_year").orderBy(F.array_position(periods, period))
+    following = (staged.roster.where(known).select("performance_year", "file_period").distinct()
+                 .withColumn("next_period", F.lead("file_period").over(order)).where("next_period is not null"))
+    before = listed.join(F.broadcast(following), ["performance_year", "file_period"]).select(
+        "performance_year", F.col("next_period").alias("file_period"), "bene_mbi_id")
+    gone = staged.turnover.where(known & reduce(lambda a, b: a | b, (F.col(c) == 1 for c in L.TURNOVER_REASONS)))
+    marks = _union([df.select(*keys, F.lit(mark).alias("mark"))
+                    for df, mark in ((listed, "listed"), (before, "before"), (gone, "gone"))])
+    was, now, left = (F.bool_or(F.col("mark") == mark) for mark in ("before", "listed", "gone"))
+    finding = F.when(now & left, "still_listed").when(was & ~now & ~left, "no_reason")
+    return marks.groupBy(*keys).agg(finding.alias("finding")).where("finding is not null")

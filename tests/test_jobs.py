@@ -149,3 +149,39 @@ def test_main_jobs_replace_their_tables(spark, folder, scratch):
         for _ in range(2):
             assert job(spark, folder, root=scratch, prefix="own").count() == count
             assert spark.table(f"own_{table}").count() == count
+
+
+def test_care_flow_between_practices(spark, folder):
+    flow = jobs.care_flow_between_practices(spark, folder)
+    got = rows(flow, "file_period", "issue", "home_practice", "serving_practice", "beneficiaries", "services")
+    # A and H are at home in 011; F has services but no home practice.
+    assert got == Counter([("2024Q2", "T0000001", "011", "011", 2, 6), ("2024Q2", "T0000001", "011", "022", 1, 9),
+                           ("2024Q2", "T0000002", "011", "011", 1, 1)])
+
+
+def test_clinician_shared_patients(spark, folder):
+    got = jobs.clinician_shared_patients(spark, folder)
+    # A sees all three; H sees N1 and N2 in different issues of the year.
+    assert rows(got, "performance_year", "npi_a", "npi_b", "shared_beneficiaries") == Counter(
+        [("2024", "N1", "N2", 2), ("2024", "N1", "N3", 1), ("2024", "N2", "N3", 1)])
+
+
+def test_turnover_reconciliation(spark, tmp_path):
+    listed = {"stays": (2, 3), "leaves": (2,), "explained": (2,), "contradicted": (2, 4), "skips": (0, 3)}
+    reason = {c: "0" for c in L.TURNOVER_REASONS} | {"ab_r01": "1"}
+    folder = write_tables(spark, {
+        L.ROSTER: [golden.roster_row(who, issue) for who, issues in listed.items() for issue in issues],
+        L.TURNOVER: [golden.side_row(L.TURNOVER, who, 3, **reason) for who in ("explained", "contradicted")]}, tmp_path)
+    got = jobs.turnover_reconciliation(spark, folder)
+    assert rows(got, "performance_year", "file_period", "bene_mbi_id", "finding") == Counter([
+        ("2024", "2024Q2", "leaves", "no_reason"), ("2024", "2024Q2", "contradicted", "still_listed"),
+        ("2024", "2024Q1", "skips", "no_reason")])
+
+
+def test_publish_flat_enrollment(spark, folder, tmp_path):
+    got = {r.column_name: r for r in jobs.publish_flat_enrollment(spark, folder, root=str(tmp_path), prefix="flat").collect()}
+    enrolled = jobs.enrollment(spark, folder, root=str(tmp_path), prefix="flat").count()
+    assert len(got) == 163 and got["current_bene_mbi_id"].filled_rows == enrolled
+    assert (got["hcc_col_1"].data_type, got["dem_agnd_score"].data_type) == ("int", "decimal(38,2)")
+    assert got["hcc_col_120"].position - got["hcc_col_1"].position == 119
+    assert got["bene_death_date"].filled_rows == 0
