@@ -1,7 +1,8 @@
 """Finds secrets in texts; a random forest sorts out the false findings.
 
-Every run of at least 16 key characters with a digit or a known start is a candidate.  The forest judges it by its length, its
-changes between kinds of characters, the share that dictionary words cover, whether it looks like a path or
+Candidates are all values that follow a credential's name, of any length and characters, and elsewhere every
+run of at least 16 key characters with a digit or a known start.  Each place is judged on its own.  The forest
+judges a candidate by its length, its changes between kinds of characters, the share that dictionary words cover, whether it looks like a path or
 address, and the words next to it.  It learns from labelled findings.  Where reviewers have labelled none, the
 candidates label themselves as far as their form leaves no doubt: keys in the formats of known
 issuers and values assigned to a credential's name are secrets; plain numbers, addresses, dates and
@@ -22,15 +23,29 @@ from rosterflow.llm.common import join_lookup, read_table, saved, unit_hash
 _KEY = r"[A-Za-z0-9_+/=.@:-]"
 CANDIDATE = rf"(?<!{_KEY})(?=[A-Za-z_+/=.@:-]{{0,200}}[0-9]|A[KS]IA){_KEY}{{16,}}"
 #: A name that the value is assigned to, and marks at the end that belong to the sentence.
-_AROUND = r"^[A-Za-z_-]{1,40}[=:]+|[.:,-]+$"
+_NAME, _END = r"^[A-Za-z_-]{1,40}[=:]+", r"[.:,-]+$"
+_CREDENTIALS = (r"(?i:passw(?:or)?d|passphrase|passcode|pwd|secret(?:[_-]?key)?|token|api[_ -]?key|access[_ -]?key"
+                r"|private[_ -]?key|credentials?|auth(?:orization)?)[0-9]{0,2}")
+_CLOSED = r"""["'`*)\]]{0,3}"""
+#: A credential's name and what stands between it and the value: a sign or white space, perhaps a verb or scheme.
+LEAD = (rf"{_CREDENTIALS}{_CLOSED}(?:\s{{0,9}}(?:[:=\uFF1A]{{1,3}}>?|->)(?:\*\*(?=\s))?\s{{0,9}}|\s{{1,9}}(?![:=\uFF1A]|->))"
+        r"(?i:(?:is|was|bearer|basic)\s{1,9})?")
+#: A quoted value ends at its quote; others at white space or before the next name=.
+_QUOTED = "|".join(rf"{q}[^{q}\n]+(?:(?<=\\){q}[^{q}\n]*)*(?={q})" for q in "\"'`")
+NAMED = (rf"{LEAD}(?:{_QUOTED}|(?!{_CREDENTIALS}\W)(?=\S)[^\s&,;]*(?:[&,;](?![\w.-]+=)[^\s&,;]*){{0,200}})")
 #: Formats of keys that only their issuers make.
 ISSUED = (r"^(A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36,}|glpat-[\w-]{20,}|xox[abprs]-[\w-]{10,}"
           r"|[rs]k_live_[A-Za-z0-9]{16,}|AIza[\w-]{35}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)$")
-CREDENTIAL = r"(?i)(passw(or)?d|pwd|secret|token|api_?key|access_?key|private_?key|credential|auth)\W{0,4}$"
+CREDENTIAL = rf"{_CREDENTIALS}\W{{0,4}}$"
 PLACEHOLDER = r"(?i)(example|sample|dummy|placeholder|changeme|x{6,}|0{8,}|1234567)"
 #: Not secrets by their form: numbers, host names and addresses, mail addresses, web addresses, dates and times.
 HARMLESS = (r"^([0-9.:/+-]+|[\w.+-]+@[\w-]+(\.[\w-]+)+|[a-z]+://.*|(\w+[./-])*\w+\.[a-z]{2,4}"
             r"|[0-9]{4}-[0-9]{2}-[0-9]{2}T?[0-9:.Z+-]*)$")
+#: What stands for a value without being one: empty values, types, variables, calls, web addresses.
+NO_VALUE = (r"^((?i:null|none|nil|true|false|undefined|str|string|int|bool|bytes|optional|required)|\$?\{.*\}|<[^<>]*>|[*.]+"
+            r"|[A-Za-z_]\w*(\.\w+)*(\(\)?|\[)|[A-Za-z_]\w*(\.\w+)+[(\[].*|[a-z]+://.*)$")
+#: Text without digits or signs, as in "the token of".
+PLAIN = r"^[\p{L}\p{M}\p{Pd}\p{Po}\s&&[^@#%&*!\\/]]+$"
 #: Words that occur in names and paths rather than in keys.
 DICTIONARY = ("access admin api app auth build client cloud code config data date default dev document domain error "
               "event example file group home host http id image index info item key lib list local log mail main "
@@ -40,19 +55,60 @@ DICTIONARY = ("access admin api app auth build client cloud code config data dat
 REPLACEMENT = "[SECRET]"
 SAMPLE = 50_000  # labelled findings that train the forest
 FEATURES = ["length", "changes", "digit_share", "word_share", "path_marks", "near_credential", "near_placeholder",
-            "assigned"]
+            "assigned", "no_value", "plain"]
+
+
+def _places(text: Column | str, pattern: str) -> Column:
+    """The text cut behind each match of a pattern, in order.
+
+    Each part has ``start``, its place in the text from 1, ``gap``, the text up to the match, and ``match``, which
+    is null in the last part.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    cut = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                     lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    none = F.array().cast("array<struct<start:int,gap:string,match:string>>")
+    return F.aggregate(
+        cut, F.struct(F.lit(1).alias("start"), none.alias("parts")),
+        lambda sofar, x: F.struct(
+            (sofar.start + F.length(x.gap) + F.coalesce(F.length(x.match), F.lit(0))).alias("start"),
+            F.array_append(sofar.parts, F.struct(sofar.start.alias("start"), x.gap.alias("gap"), x.match.alias("match")))
+            .alias("parts")),
+        lambda sofar: sofar.parts)
+
+
+def _behind_name(part: Column) -> Column:
+    """The value in a match of NAMED and its place."""
+    body = F.regexp_replace(part.match, f"^{LEAD}", "")
+    quoted = body.rlike("^[\"'`].")
+    value = F.when(quoted, F.substring(body, F.lit(2), F.length(body))).otherwise(
+        F.regexp_replace(body, r"""[.,;:)\]}>"'`]+$""", ""))
+    place = part.start + F.length(part.gap) + F.length(part.match) - F.length(body) + quoted.cast("int")
+    return F.struct(place.alias("position"), value.alias("value"), F.lit(True).alias("named"))
+
+
+def _key_run(part: Column, start: Column) -> Column:
+    """The value in a match of CANDIDATE and its place, in a text that begins at ``start``."""
+    body = F.regexp_replace(part.match, _END, "")
+    value = F.regexp_replace(body, _NAME, "")
+    place = start + part.start - 1 + F.length(part.gap) + F.length(body) - F.length(value)
+    return F.struct(place.alias("position"), value.alias("value"), F.lit(False).alias("named"))
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """One row for each different candidate of each text, with the words around its first place.
+    """One row for each place of a candidate in each text, with the words around it.
 
-    Keeps the columns of ``docs`` other than ``text`` and adds ``value``, ``position`` (from 1), and ``before`` and
-    ``after``, up to 40 characters on either side.  Null texts have no candidates.
+    Keeps the columns of ``docs`` other than ``text`` and adds ``value``, ``position`` (from 1), ``named``, whether it
+    follows a credential's name, and ``before`` and ``after``, up to 40 characters on either side.  Null texts
+    have no candidates.
     """
-    values = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)),
-                                          lambda x: F.regexp_replace(x, _AROUND, "")))
-    found = (docs.where(F.col("text").rlike(CANDIDATE)).select("*", F.explode(values).alias("value"))
-             .where("value <> ''").withColumn("position", F.expr("locate(value, text)")))
+    parts = (docs.where(F.col("text").rlike(f"{CANDIDATE}|{NAMED}"))
+             .select("*", F.explode(_places("text", NAMED)).alias("_part")))
+    runs = F.transform(F.filter(_places(F.col("_part.gap"), CANDIDATE), lambda x: x.match.isNotNull()),
+                       lambda x: _key_run(x, F.col("_part.start")))
+    named = F.filter(F.array(F.col("_part")), lambda x: x.match.isNotNull())
+    found = (parts.select(*docs.columns, F.explode(F.concat(runs, F.transform(named, _behind_name))).alias("_found"))
+             .select(*docs.columns, "_found.*").where("value <> ''"))
     return found.withColumns({
         "before": F.expr("substring(text, greatest(1, position - 40), least(40, position - 1))"),
         "after": F.expr("substring(text, position + length(value), 40)")}).drop("text")
@@ -69,17 +125,20 @@ def add_features(found: DataFrame) -> DataFrame:
         "digit_share": F.regexp_count("value", F.lit("[0-9]")) / length,
         "word_share": F.length(F.array_join(words, "")) / length,
         "path_marks": F.regexp_count("value", F.lit("[/.@:]")),
-        "near_credential": F.col("before").rlike(CREDENTIAL).cast("int"),
+        "near_credential": (F.col("named") | F.col("before").rlike(CREDENTIAL)).cast("int"),
         "near_placeholder": F.concat_ws(" ", "before", "value", "after").rlike(PLACEHOLDER).cast("int"),
-        "assigned": F.col("before").rlike(r"""[=:]\s*["']?$""").cast("int")})
+        "assigned": F.col("before").rlike(r"""[=:>\uFF1A]\W{0,4}$""").cast("int"),
+        "no_value": F.col("value").rlike(NO_VALUE).cast("int"), "plain": F.col("value").rlike(PLAIN).cast("int")})
 
 
 def form_label() -> Column:
     """1 for a candidate that is a secret by its form, 0 for one that isn't, null where the form leaves doubt."""
     value = F.col("value")
-    harmless = value.rlike(HARMLESS) | value.rlike(PLACEHOLDER)
-    assigned = (F.col("near_credential") == 1) & value.rlike("[A-Za-z]") & value.rlike("[0-9]")
-    return F.when(value.rlike(ISSUED), 1.0).when(harmless, 0.0).when(assigned, 1.0)
+    named, assigned = F.col("near_credential") == 1, F.col("assigned") == 1
+    mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]")
+    return (F.when(value.rlike(ISSUED), 1.0).when(value.rlike(PLACEHOLDER) | (F.col("no_value") == 1), 0.0)
+            .when(named & assigned, 1.0).when(value.rlike(HARMLESS), 0.0).when(named & mixed, 1.0)
+            .when(named & (F.col("plain") == 1), 0.0))
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> PipelineModel | None:
@@ -111,15 +170,26 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     else:
         scored = model.transform(found).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
     return (scored.withColumn("is_secret", F.col("score") >= 0.5)
-            .drop("label", "features", "rawPrediction", "probability", "prediction", *FEATURES))
+            .drop("label", "features", "rawPrediction", "probability", "prediction", "named", *FEATURES))
 
 
 def redact(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """The rows of ``docs`` with every secret in ``text`` replaced; ``n_chars``, if there, is counted anew."""
+    """The rows of ``docs`` with every secret in ``text`` replaced; ``n_chars``, if there, is counted anew.
+
+    Secrets are replaced where they were found, and those that can't be ordinary words wherever else the text has them.
+    """
     keyed = docs.withColumn("_text", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
     secrets = (scan(keyed.select("_text", "text"), labelled).where("is_secret").groupBy("_text")
-               .agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("length"), "value")), False).alias("_secrets")))
-    clean = F.aggregate(F.coalesce("_secrets.value", F.array().cast("array<string>")), F.col("text"),
+               .agg(F.sort_array(F.collect_set(F.struct("position", F.length("value").alias("length"), "value")), False)
+                    .alias("_secrets")))
+    none = F.array()
+    found = F.aggregate(
+        F.coalesce("_secrets", none.cast("array<struct<position:int,length:int,value:string>>")), F.col("text"),
+        lambda text, x: F.concat(F.substring(text, F.lit(1), x.position - 1), F.lit(REPLACEMENT),
+                                 F.substring(text, x.position + x.length, F.length(text))))
+    telling = F.filter("_secrets", lambda x: (x.length >= 16) | (x.length >= 6) & x.value.rlike(r"[^\p{L}\s]"))
+    again = F.array_sort(F.array_distinct(F.transform(telling, lambda x: F.struct((-x.length).alias("order"), x.value.alias("value")))))
+    clean = F.aggregate(F.coalesce(again.value, none.cast("array<string>")), found,
                         lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
     out = join_lookup(keyed, saved(secrets), "_text").withColumn("text", clean)
     if "n_chars" in docs.columns:
