@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs provably reject few good texts, in DataFrame operations.
 
 Each rule measures one fault of a text on a scale of levels and rejects it from some level on.  Labelled
-texts decide the level, for each stratum (such as a language) on its own.  A cutoff is allowed only
-if the exact binomial test on the good labelled texts shows that it rejects at most its share of all
-good texts.  The permitted share is split over the rules, and the error of the tests over rules and
-strata.  Stricter cutoffs reject more, so the tests of one rule pass or fail in order and need no further
-correction.  Among the allowed cutoffs the one that best separates bad from good texts is taken.
+texts decide the levels, for each stratum (such as a language) on its own.  The sets of cutoffs form one
+sequence, in which each set rejects all that the one before rejects.  The order comes from the bad texts and a
+tenth of the good ones.  The exact binomial test on the other good texts then shows how far one may go before all
+rules together could reject more than the permitted share of good texts.  Later sets reject more, so the tests
+pass or fail in order and need no correction; their error is split over the strata only.  Among the allowed
+sets the one that best separates bad from good texts is taken.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.common import WHITE, join_lookup, read_table, saved
+from rosterflow.llm.common import WHITE, join_lookup, read_table, saved, unit_hash
 
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -28,6 +29,7 @@ RULES = {
 }
 FALSE_REJECTIONS = 0.02  # largest share of a stratum's good texts that the rules may reject
 ERROR = 0.05  # chance that any stratum exceeds it
+ORDERING = 0.1  # share of the good labelled texts that order the cutoffs and test none
 MIN_WORDS = 50
 
 
@@ -107,31 +109,60 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(total)
 
 
+def _order_cutoffs(rows: DataFrame) -> dict[str, list[float]]:
+    """For each rule and level, the place in the sequence from which texts of this level are rejected.
+
+    A cutoff comes the earlier, the fewer good texts it rejects for each bad one.
+    """
+    counts = (rows.where("quality = 0 or ordering").select("quality", F.inline("levels")).groupBy("rule", "level")
+              .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")).collect())
+    places = {}
+    for rule in RULES:
+        own = {r.level: r for r in counts if r.rule == rule}
+        good = bad = 0
+        place = [float("inf")] * (LEVELS + 1)
+        for level in range(LEVELS, 0, -1):
+            if level in own:
+                good, bad = good + own[level].good, bad + own[level].bad
+            if bad:
+                place[level] = (good + 1) / bad
+        for level in range(1, LEVELS + 1):  # a lower cutoff rejects the higher levels too
+            place[level] = min(place[level - 1:level + 1])
+        places[rule] = place
+    return places
+
+
 def certify_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS,
                     error: float = ERROR) -> DataFrame:
     """For each stratum, ``cutoffs``: the level from which each rule rejects, where one is allowed.
 
-    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad).  All labelled texts count.  A rule without
-    an allowed cutoff, or with none that rejects bad texts, is left out; so are strata without labels.
+    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad).  All labelled texts count.  Strata without
+    an allowed set of cutoffs, or with none that rejects bad texts, are left out, as are those without labels.
     """
     known = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
-    counts = (measured.join(known, "doc_id")
-              .select("stratum", "quality", F.inline(_levels()))
-              .groupBy("stratum", "rule", "level")
+    rows = saved(measured.join(known, "doc_id").select(
+        "stratum", "quality", _levels().alias("levels"),
+        ((F.col("quality") == 1) & (unit_hash("doc_id", seed=8) < ORDERING)).alias("ordering")))
+    places = {rule: F.lit(place) for rule, place in _order_cutoffs(rows).items()}
+    # The levels stand in the order of the rules.
+    reached = F.array_min(F.array(*(F.get(place, F.get("levels", F.lit(i)).level)
+                                    for i, place in enumerate(places.values()))))
+    counts = (rows.where("not ordering").groupBy("stratum", reached.alias("place"))
               .agg(F.sum("quality").cast("long").alias("good"), F.sum(1 - F.col("quality")).cast("long").alias("bad")))
-    every = Window.partitionBy("stratum", "rule")
-    above = every.orderBy(F.desc("level"))
-    tested = (counts.select("stratum", "rule", "level",
-                            *(F.sum(c).over(above).alias(f"{c}_hit") for c in ("good", "bad")),
+    every = Window.partitionBy("stratum")
+    tested = (counts.select("stratum", "place",
+                            *(F.sum(c).over(every.orderBy("place")).alias(f"{c}_hit") for c in ("good", "bad")),
                             *(F.sum(c).over(every).alias(c) for c in ("good", "bad")))
-              .where("level > 0 and bad_hit > 0"))
-    tests = len(RULES) * max(1, counts.select("stratum").distinct().count())
-    allowed = tested.where(binomial_tail(F.col("good_hit"), F.col("good"), false_rejections / len(RULES))
-                           <= error / tests)
+              .where("place < double('infinity') and bad_hit > 0"))
+    strata = max(1, rows.select("stratum").distinct().count())
+    allowed = tested.where(binomial_tail(F.col("good_hit"), F.col("good"), false_rejections) <= error / strata)
     gain = F.col("bad_hit") / F.col("bad") - 10 * F.col("good_hit") / F.col("good")
-    return (allowed.withColumn("gain", gain).where("gain > 0").groupBy("stratum", "rule")
-            .agg(F.max(F.struct("gain", "level")).alias("best"))
-            .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "best.level"))).alias("cutoffs")))
+    best = (allowed.withColumn("gain", gain).where("gain > 0").groupBy("stratum")
+            .agg(F.max(F.struct("gain", (-F.col("place")).alias("place"))).alias("best")))
+    levels = F.array(*(F.struct(F.lit(rule).alias("rule"),
+                                F.size(F.filter(place, lambda x: x > -F.col("best.place"))).alias("level"))
+                       for rule, place in places.items()))
+    return best.select("stratum", F.map_from_entries(F.filter(levels, lambda x: x.level <= LEVELS)).alias("cutoffs"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
