@@ -29,6 +29,7 @@ THRESHOLD = 0.8
 RECALL = 0.9995
 HASHES = 128
 PART_NGRAMS = 1 << 20  # n-grams of one part of a cluster
+PART_TEXTS = 2_000  # texts of one part, as all its pairs are counted in one matrix
 _CELLS = 1 << 23  # of the matrices that count common n-grams
 
 
@@ -228,7 +229,7 @@ def _roots(linked: np.ndarray, offset: int, size: int) -> np.ndarray:
 
 def link_texts(docs: DataFrame, threshold: float = THRESHOLD, ngram: int = NGRAM,
                recall: float = RECALL, hashes: int = HASHES,
-               part_ngrams: int = PART_NGRAMS) -> DataFrame:
+               part_ngrams: int = PART_NGRAMS, part_texts: int = PART_TEXTS) -> DataFrame:
     """Each distinct text that has words: ``node`` (its MD5), its class and its number of links.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``copies`` counts the rows of the
@@ -252,9 +253,10 @@ def link_texts(docs: DataFrame, threshold: float = THRESHOLD, ngram: int = NGRAM
 
     member = clusters.join(signed.select("node", "copies", "n_grams"), "node")
     # A frequent root is met by counting first and by leaving the join to split its rows.
-    weight = member.groupBy("root").agg(F.sum("n_grams").alias("weight"))
+    weight = member.groupBy("root").agg(F.greatest(
+        F.sum("n_grams") / part_ngrams, F.count("*") / part_texts).alias("weight"))
     member = (member.join(weight, "root")
-              .withColumn("parts", (F.col("weight") / part_ngrams).cast("int") + 1)
+              .withColumn("parts", F.col("weight").cast("int") + 1)
               .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
     texts = bodies.groupBy("node").agg(F.first("body").alias("body"))
     placed = (texts.join(member, "node")
