@@ -18,8 +18,11 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language that the corpus names."""
-    guessed = language_id.predict(docs, language_id.fit(docs))
+    """Drop documents that are in no language that the corpus names, or only those without letters if it names none."""
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    guessed = language_id.predict(docs, model)
     return guessed.where(guessed["lang_score"] >= LEAST_LANGUAGE_SCORE).select(*docs.columns)
 
 
