@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.common import fold, read_table, unit_hash
+from rosterflow.llm.common import fold, join_lookup, read_table, unit_hash
 from rosterflow.llm.hashing import column_bytes
 
 BUCKETS = 1 << 16
 SAMPLE = 1_000  # training texts of each language
-SAMPLE_CHARS = 50_000  # length of the longest text that may train weights
-LANGUAGES = 200  # most frequent values learned
+SAMPLE_CHARS = 50_000  # characters of one text that train weights
+PASSAGES = 10  # that stand for a longer text
 UNKNOWN = "und"
 _STEP = 1 << 18
 
@@ -133,25 +133,29 @@ def train_weights(rows: list[tuple[np.ndarray, np.ndarray, int]], languages: int
     return weights(slice(None))
 
 
-def fit(docs: DataFrame, sample: int = SAMPLE, sample_chars: int = SAMPLE_CHARS,
-        languages: int = LANGUAGES) -> LanguageModel | None:
+def _passages(chars: int) -> Column:
+    """The text, or passages of ``chars`` in total spread evenly over a longer one."""
+    size = max(1, chars // PASSAGES)
+    spread = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.substring(
+        "text", (1 + F.floor(i * (F.length("text") - size) / (PASSAGES - 1))).cast("int"), F.lit(size)))
+    return F.when(F.length("text") <= chars, F.col("text")).otherwise(F.array_join(spread, "  "))
+
+
+def fit(docs: DataFrame, sample: int = SAMPLE, sample_chars: int = SAMPLE_CHARS) -> LanguageModel | None:
     """Learn to tell the values of ``lang`` from ``text``; rows where either is null are left out.
 
-    Document frequencies come from all rows.  Weights are trained on about ``sample`` rows of each of
-    the ``languages`` most frequent values, none longer than ``sample_chars``.  None if no row is left.
+    Document frequencies come from all rows.  Weights are trained on about ``sample`` rows of each
+    value; of texts longer than ``sample_chars`` they see passages of that length in total.  None if no row is left.
     """
     rows = docs.select("text", F.col("lang").cast("string").alias("lang")).where(
         "lang is not null and text is not null")
-    fitting = rows.where(F.length("text") <= sample_chars)
-    sizes = {r.lang: r["count"] for r in
-             fitting.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()}
+    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return None
     names = sorted(sizes)
-    share = F.lit(0.0)
-    for name, size in sizes.items():
-        share = F.when(F.col("lang") == name, F.lit(sample / size)).otherwise(share)
-    drawn = (fitting.where(unit_hash("text", seed=5) < share)
+    shares = docs.sparkSession.createDataFrame([(x, sample / n) for x, n in sizes.items()], "lang string, share double")
+    drawn = (join_lookup(rows, shares, "lang", "inner").where(unit_hash("text", seed=5) < F.col("share"))
+             .select(_passages(sample_chars).alias("text"), "lang")
              .mapInArrow(_features, "lang string, buckets binary, counts binary").toArrow())
     frequency = (rows.select("text").mapInArrow(_document_frequency, "bucket int, texts long")
                  .groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow())
@@ -161,7 +165,8 @@ def fit(docs: DataFrame, sample: int = SAMPLE, sample_chars: int = SAMPLE_CHARS,
 
     # The texts stay slices of two flat arrays, which take little memory and give it back at once.
     order = pc.sort_indices(drawn, [(c, "ascending") for c in ("lang", "buckets", "counts")]).to_numpy()
-    truths = [names.index(x) for x in drawn["lang"].to_pylist()]
+    number = {name: i for i, name in enumerate(names)}
+    truths = [number[x] for x in drawn["lang"].to_pylist()]
     data, ends = column_bytes(drawn["buckets"])
     buckets, ends = data.view(np.uint16), ends // 2
     values = column_bytes(drawn["counts"])[0].view(np.float32).copy()
