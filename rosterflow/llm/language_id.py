@@ -144,18 +144,19 @@ def _passages(chars: int) -> Column:
 def fit(docs: DataFrame, sample: int = SAMPLE, sample_chars: int = SAMPLE_CHARS) -> LanguageModel | None:
     """Learn to tell the values of ``lang`` from ``text``; rows where either is null are left out.
 
-    Document frequencies come from all rows.  Weights are trained on about ``sample`` rows of each
-    value; of texts longer than ``sample_chars`` they see passages of that length in total.  None if no row is left.
+    Document frequencies come from all rows.  Weights are trained on about ``sample`` different
+    texts of each value; of texts longer than ``sample_chars`` they see passages of that length in total.  None if no row is left.
     """
     rows = docs.select("text", F.col("lang").cast("string").alias("lang")).where(
         "lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r.lang: r["count"] for r in
+             rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
     names = sorted(sizes)
     shares = docs.sparkSession.createDataFrame([(x, sample / n) for x, n in sizes.items()], "lang string, share double")
     drawn = (join_lookup(rows, shares, "lang", "inner").where(unit_hash("text", seed=5) < F.col("share"))
-             .select(_passages(sample_chars).alias("text"), "lang")
+             .select(_passages(sample_chars).alias("text"), "lang").distinct()
              .mapInArrow(_features, "lang string, buckets binary, counts binary").toArrow())
     frequency = (rows.select("text").mapInArrow(_document_frequency, "bucket int, texts long")
                  .groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow())

@@ -158,17 +158,18 @@ def train(texts: list[bytes], good: np.ndarray, epochs: int = 6, least_steps: in
 def fit(labelled: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> QualityNet:
     """Learn ``quality`` (1 good, 0 bad) from ``text``.
 
-    The network is trained on about ``sample`` rows of each label with texts of up to ``sample_bytes``;
+    The network is trained on about ``sample`` different texts of each label, of up to ``sample_bytes``;
     rows with another or no label are left out.  Without any, all scores are 0.5.
     """
     rows = labelled.where("quality in (0, 1)").select(F.col("quality").cast("int").alias("quality"),
                                                       text_bytes().alias("body"))
     rows = rows.where(F.octet_length("body") <= sample_bytes)
-    sizes = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
+    sizes = {r.quality: r["count"] for r in
+             rows.select("quality", F.xxhash64("body")).distinct().groupBy("quality").count().collect()}
     if not sizes:
         return QualityNet.new()
     share = F.when(F.col("quality") == 1, sample / sizes.get(1, 1)).otherwise(sample / sizes.get(0, 1))
-    drawn = sorted((r.quality, bytes(r.body)) for r in rows.where(unit_hash("body", seed=4) < share).collect())
+    drawn = sorted((r.quality, bytes(r.body)) for r in rows.where(unit_hash("body", seed=4) < share).distinct().collect())
     return train([body for _, body in drawn], np.array([q for q, _ in drawn], np.float32)) if drawn \
         else QualityNet.new()
 
