@@ -9,7 +9,7 @@ job is built because Spark reads them when it plans the action.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -37,3 +37,11 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return folder.rstrip("/")
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """The rows computed once and kept in the shared checkpoint folder, without what led to them."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
