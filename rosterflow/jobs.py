@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow import session
-from rosterflow.plans import build, care, core, incremental, quality, reports, steps
+from rosterflow.plans import build, care, core, incremental, quality, reports, steps, timeline
 from rosterflow.sources import calendar as cal
 from rosterflow.sources.publish import INPUT_LAYER, RAW_DATA, namespace, publish_table
 from rosterflow.sources.raw import read_report_tables, source_scan as scan_sources
@@ -287,6 +287,10 @@ def enrollment_change_between_years(spark: SparkSession, folder: str,
                                      core.enrollment(staged))
 
 
+def enrollment_by_delivery_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.enrollment_by_delivery(_staged(spark, folder))
+
+
 def care_flow_between_practices(spark: SparkSession, folder: str) -> DataFrame:
     return care.care_flow_between_practices(_staged(spark, folder))
 

@@ -194,13 +194,18 @@ def _few_columns(staged: Staged, name: str, table: str, columns: list[str]) -> D
     return df.repartition("bene_mbi_id")
 
 
+def version_rows(staged: Staged) -> DataFrame:
+    """Distinct roster rows with only what ranks their months, and the flags."""
+    return _few_columns(staged, "roster", L.ROSTER, VERSION_KEYS)
+
+
 def authoritative_months(staged: Staged, with_practice: bool = False) -> DataFrame:
     """The authoritative version of each beneficiary-month with its ranking keys and flag only.
 
     ``with_practice`` adds the attributed practice and clinician.  Roster rows that tie in these columns
     share the same practice, so the wide roster columns are never read.
     """
-    rows = _few_columns(staged, "roster", L.ROSTER, VERSION_KEYS)
+    rows = version_rows(staged)
     if with_practice:
         practice = enrich.practice_choices(
             selection.top_practice(
