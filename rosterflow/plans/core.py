@@ -139,6 +139,11 @@ class Staged:
         return cls.from_raw(spark, read_report_tables(spark, folder, names), calendar,
                             co_partition=co_partition)
 
+    @classmethod
+    def of_roster(cls, roster: DataFrame, calendar: DataFrame) -> "Staged":
+        """Staged roster rows alone, which is all that enrollment depends on."""
+        return cls(roster.repartition("bene_mbi_id"), None, None, None, None, None, calendar, roster)
+
     def only_years_up_to(self, year: int) -> "Staged":
         """The same inputs restricted to deliveries whose performance year is at most ``year``."""
         def keep(df: DataFrame) -> DataFrame:
