@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow import session
 from rosterflow.plans import build, care, core, incremental, quality, reports, steps, timeline
 from rosterflow.sources import calendar as cal
+from rosterflow.sources.layouts import ROSTER
 from rosterflow.sources.publish import INPUT_LAYER, RAW_DATA, namespace, publish_table
 from rosterflow.sources.raw import read_report_tables, source_scan as scan_sources
 
@@ -94,7 +95,7 @@ def unpivot_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_ordinals(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.month_ordinals(_staged(spark, folder, co_partition=False))
+    return steps.month_ordinals(_raw(spark, folder)[ROSTER])
 
 
 def enrollment_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,8 +284,8 @@ def history_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
 def enrollment_change_between_years(spark: SparkSession, folder: str,
                                     year: int = BEFORE_YEAR) -> DataFrame:
     staged = _staged(spark, folder)
-    return reports.enrollment_change(core.enrollment(staged.only_years_up_to(year)),
-                                     core.enrollment(staged))
+    return reports.enrollment_change(core.enrolled_months(staged.only_years_up_to(year)),
+                                     core.enrolled_months(staged))
 
 
 def enrollment_by_delivery_timeline(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,12 +60,12 @@ def attribution_changes(attribution: DataFrame) -> DataFrame:
 
 def practice_panel_months(attribution: DataFrame) -> DataFrame:
     return attribution.groupBy("payer_attributed_provider_practice", "year_month").agg(
-        F.countDistinct("person_id").alias("members"))
+        F.count("person_id").alias("members"))  # one row per person and month
 
 
 def clinician_panel_months(attribution: DataFrame) -> DataFrame:
     return attribution.groupBy("payer_attributed_provider_practice", "payer_attributed_provider",
-                               "year_month").agg(F.countDistinct("person_id").alias("members"))
+                               "year_month").agg(F.count("person_id").alias("members"))
 
 
 def winning_delivery_counts(enrollment: DataFrame) -> DataFrame:

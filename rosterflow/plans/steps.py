@@ -75,15 +75,20 @@ def unpivot_months(staged: Staged) -> DataFrame:
         "month_number", "enroll_flag")
 
 
-def month_ordinals(staged: Staged) -> DataFrame:
-    """Each unpivoted flag with the name of the roster column it came from and its ordinal.
+FLAG_COLUMN = "enrollflag"
 
-    The ordinal is the number in the column name (``enrollflag7`` is month 7 of the window).
+
+def month_ordinals(roster: DataFrame) -> DataFrame:
+    """Each monthly flag of the raw roster with the name of its column and the month read from that name.
+
+    ``enrollflag7`` is month 7 of the window, wherever the column stands in the table.
     """
-    return versions.unpivot_months(staged.roster).select(
-        "bene_mbi_id", "file_name",
-        F.concat(F.lit("enrollflag"), F.col("month_number").cast("string")).alias("flag_column"),
-        "month_number", "enroll_flag")
+    flags = [c for c in roster.columns if c.lower().removeprefix(FLAG_COLUMN).isdigit()]
+    months = roster.unpivot(["bene_mbi_id", "file_name"], flags, "_column", "_flag")
+    name = F.lower("_column")
+    return months.select("bene_mbi_id", "file_name", name.alias("flag_column"),
+                         F.replace(name, F.lit(FLAG_COLUMN), F.lit("")).cast("int").alias("month_number"),
+                         casting.to_report_int("_flag").alias("enroll_flag"))
 
 
 def enrollment_months(staged: Staged) -> DataFrame:

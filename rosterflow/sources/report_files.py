@@ -8,13 +8,13 @@ columns do not match its group fails instead of silently shifting values.  ``fil
 the file's base name and ``directory_name`` its folder relative to the landing root, written
 ``/a/b/``, or null for the root itself.  A layout column missing from a file fails the read.
 
-Finding the headers is one narrow pass over the text (lines holding the id column's name),
-grouped to the distinct headers; the file list per header is file metadata, of the same size
-as the listing Spark keeps on the driver for any file scan.
+Finding the headers reads the first line of each file and no more.  The file list per header is file
+metadata, of the same size as the listing Spark keeps on the driver for any file scan.
 """
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from functools import reduce
 
@@ -43,17 +43,23 @@ def _reader(spark: SparkSession, pattern: str):
             .option("pathGlobFilter", pattern))
 
 
+def _first_line(spark: SparkSession, path: str) -> str:
+    jvm = spark._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def headers_by_file(spark: SparkSession, root: str, pattern: str) -> dict[tuple, list[str]]:
     """Files under ``root`` matching ``pattern``, grouped by their header columns."""
-    lines = _reader(spark, pattern).text(root).select(
-        "value", F.col("_metadata.file_path").alias("path"))
-    heads = lines.where(F.array_contains(
-        F.transform(F.split("value", ","), lambda c: F.lower(F.trim(F.regexp_replace(c, '"', "")))),
-        "bene_mbi_id")).select("path", "value").distinct().collect()
+    files = _reader(spark, pattern).format("binaryFile").load(root).select("path").collect()
     groups: dict[tuple, list[str]] = defaultdict(list)
-    for row in heads:
-        cols = tuple(c.strip().strip('"') for c in row.value.split(","))
-        groups[cols].append(row.path)
+    for path in sorted(f.path for f in files):
+        header = next(csv.reader([_first_line(spark, path).removeprefix("\ufeff")]), [])
+        groups[tuple(c.strip() for c in header)].append(path)
     return groups
 
 
