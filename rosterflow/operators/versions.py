@@ -60,31 +60,54 @@ ARRAY_COLUMNS = ("enroll_flags", "hcc_flags", "monthly_risk_scores", "segment_sc
 NULL_MARK = "~"
 
 
-def fingerprint_sql(columns: list[str]) -> str:
+def fingerprint_sql(columns: list[str], of: str = "", outside: tuple[str, ...] = ()) -> str:
     """md5 of the row written as text with a mark for nulls.
 
     Text forms of strings, integers, two-decimal numbers and dates, and md5 itself, are the same
-    in most SQL engines, so any engine can reproduce the order this fingerprint gives.
+    in most SQL engines, so any engine can reproduce the order this fingerprint gives.  Columns may be fields
+    of a struct named by ``of``, but for those ``outside`` it.
     """
     parts = []
     for c in columns:
+        value = f"{of}.`{c}`" if of and c not in outside else f"`{c}`"
         if c in ARRAY_COLUMNS:
-            parts.append(f"array_join(transform(`{c}`, x -> coalesce(CAST(x AS STRING), "
+            parts.append(f"array_join(transform({value}, x -> coalesce(CAST(x AS STRING), "
                          f"'{NULL_MARK}')), ',')")
         else:
-            parts.append(f"coalesce(CAST(`{c}` AS STRING), '{NULL_MARK}')")
+            parts.append(f"coalesce(CAST({value} AS STRING), '{NULL_MARK}')")
     return f"md5(concat_ws('|', {', '.join(parts)}))"
 
 
+def _fingerprint_columns(roster: DataFrame) -> list[str]:
+    """All columns, delivery tags last, so a row read back from a store partitioned by them keeps its fingerprint."""
+    return ([c for c in roster.columns if c not in TAG_COLUMNS]
+            + [c for c in TAG_COLUMNS if c in roster.columns])
+
+
 def with_fingerprint(roster: DataFrame) -> DataFrame:
-    """Add a fingerprint of the whole staged roster row, used only to order conflicting rows.
+    """Add a fingerprint of the whole staged roster row, used only to order conflicting rows."""
+    return roster.withColumn(FINGERPRINT, F.expr(fingerprint_sql(_fingerprint_columns(roster))))
+
+
+FILE_ROW = ("bene_mbi_id", "file_name")
+
+
+def with_roster_columns(months: DataFrame, roster: DataFrame) -> DataFrame:
+    """Attach all columns of the roster row that each chosen beneficiary-month comes from.
 
-    Delivery tags always come last, so a row read back from a store partitioned by them keeps its
-    fingerprint.
+    Roster rows are shuffled once, exact copies combined before, and meet the months as one row per beneficiary
+    and file.  Where that holds several rows, the row with the month's flag and the least fingerprint is taken, as
+    :func:`conflict_order` ranks them; fingerprints are computed for such rows only.
     """
-    columns = [c for c in roster.columns if c not in TAG_COLUMNS]
-    columns += [c for c in TAG_COLUMNS if c in roster.columns]
-    return roster.withColumn(FINGERPRINT, F.expr(fingerprint_sql(columns)))
+    others = [c for c in roster.columns if c not in FILE_ROW]
+    listed = roster.where("file_name is not null").groupBy(*FILE_ROW).agg(
+        F.collect_set(F.struct(*others)).alias("_rows"))
+    own = months.select(*[c for c in months.columns if c in FILE_ROW or c not in others]).repartition(*FILE_ROW)
+    fingerprint = fingerprint_sql(_fingerprint_columns(roster), "r", FILE_ROW)
+    row = F.expr(f"""CASE WHEN size(_rows) = 1 THEN _rows[0] ELSE array_min(transform(
+        filter(_rows, r -> r.enroll_flags[month_number - 1] <=> enroll_flag),
+        r -> struct({fingerprint} AS mark, r AS whole))).whole END""")
+    return own.join(listed, list(FILE_ROW)).withColumn("_row", row).drop("_rows").select("*", "_row.*").drop("_row")
 
 
 def unpivot_months(roster: DataFrame) -> DataFrame:

@@ -204,21 +204,36 @@ def version_rows(staged: Staged) -> DataFrame:
     return _few_columns(staged, "roster", L.ROSTER, VERSION_KEYS)
 
 
-def authoritative_months(staged: Staged, with_practice: bool = False) -> DataFrame:
+def _first_practice(staged: Staged) -> DataFrame:
+    """The practice and clinician that rank first for each beneficiary, period and year."""
+    practice = enrich.practice_choices(
+        selection.top_practice(
+            _few_columns(staged, "practice_visits", L.PRACTICE_VISITS, PRACTICE_COLUMNS)),
+        selection.top_clinician(
+            _few_columns(staged, "clinician_visits", L.CLINICIAN_VISITS, CLINICIAN_COLUMNS)))
+    return selection.first_per_group(practice, enrich.PERIOD_KEYS, versions.side_order()[:2])
+
+
+def _with_first_sides(rows: DataFrame, staged: Staged) -> DataFrame:
+    """Attach the row of each side table that ranks first for the beneficiary, period and year."""
+    keys, order = enrich.PERIOD_KEYS, versions.side_order()
+    distinct = staged.without_copies()
+    voluntary = selection.first_per_group(enrich.voluntary_side(distinct.voluntary), keys, [order[2], order[4]])
+    underserved = selection.first_per_group(enrich.underserved_side(distinct.underserved), keys, [order[3]] + order[5:])
+    return (rows.join(_first_practice(staged), keys, "left").join(voluntary, keys, "left")
+            .join(underserved, keys, "left")
+            .join(_latest_turnover(distinct), ["bene_mbi_id", "performance_year"], "left"))
+
+
+def authoritative_months(staged: Staged, attach=None) -> DataFrame:
     """The authoritative version of each beneficiary-month with its ranking keys and flag only.
 
-    ``with_practice`` adds the attributed practice and clinician.  Roster rows that tie in these columns
-    share the same practice, so the wide roster columns are never read.
+    ``attach`` may add columns to the roster rows that depend on beneficiary, period and year alone.  Roster rows
+    that tie in the ranking keys share them, so the wide roster columns are never read.
     """
     rows = version_rows(staged)
-    if with_practice:
-        practice = enrich.practice_choices(
-            selection.top_practice(
-                _few_columns(staged, "practice_visits", L.PRACTICE_VISITS, PRACTICE_COLUMNS)),
-            selection.top_clinician(
-                _few_columns(staged, "clinician_visits", L.CLINICIAN_VISITS, CLINICIAN_COLUMNS)))
-        practice = selection.first_per_group(practice, enrich.PERIOD_KEYS, versions.side_order()[:2])
-        rows = rows.join(practice, enrich.PERIOD_KEYS, "left")
+    if attach:
+        rows = attach(rows)
     months = versions.enrollment_months(rows, staged.calendar)
     best = versions.best_priority_from_periods(staged.roster_any_layout, staged.calendar)
     return versions.authoritative(versions.first_versions(months, versions.narrow_order()), best)
@@ -242,25 +257,13 @@ def _practice_choices(staged: Staged) -> DataFrame:
                                    selection.top_clinician(staged.clinician_visits))
 
 
-def _history_rows(staged: Staged, full_fanout: bool) -> DataFrame:
+def _history_rows(staged: Staged) -> DataFrame:
     """Roster rows joined to calendar and side tables, unpivoted and dated (not yet ranked)."""
-    roster = _roster_rows(staged)
-    practice = _practice_choices(staged)
-    voluntary = enrich.voluntary_side(staged.voluntary)
-    underserved = enrich.underserved_side(staged.underserved)
-    if not full_fanout:
-        # Keep, per (beneficiary, period, year), only the side row that ranks first.
-        keys = enrich.PERIOD_KEYS
-        practice = selection.first_per_group(practice, keys, versions.side_order()[:2])
-        voluntary = selection.first_per_group(
-            voluntary, keys, [versions.side_order()[2], versions.side_order()[4]])
-        underserved = selection.first_per_group(
-            underserved, keys, [versions.side_order()[3]] + versions.side_order()[5:])
     rows = (
-        roster
-        .join(practice, enrich.PERIOD_KEYS, "left")
-        .join(voluntary, enrich.PERIOD_KEYS, "left")
-        .join(underserved, enrich.PERIOD_KEYS, "left")
+        _roster_rows(staged)
+        .join(_practice_choices(staged), enrich.PERIOD_KEYS, "left")
+        .join(enrich.voluntary_side(staged.voluntary), enrich.PERIOD_KEYS, "left")
+        .join(enrich.underserved_side(staged.underserved), enrich.PERIOD_KEYS, "left")
         .join(_latest_turnover(staged), ["bene_mbi_id", "performance_year"], "left")
     )
     return versions.enrollment_months(rows, staged.calendar)
@@ -287,7 +290,7 @@ def assignment_history(staged: Staged) -> DataFrame:
     """
     if staged.unpartitioned is None:
         ranked = versions.rank_versions(
-            _history_rows(staged, full_fanout=True),
+            _history_rows(staged),
             versions.roster_order() + versions.conflict_order() + versions.side_order())
         return ranked.select(*HISTORY_COLUMNS)
     u = staged.unpartitioned
@@ -327,39 +330,34 @@ def assignment_history(staged: Staged) -> DataFrame:
     return expanded.select(*HISTORY_COLUMNS)
 
 
+# Columns that only the side tables fill, with their types.
+SIDE_COLUMNS = [("top_tin", "string"), ("tin_em_count", "int"), ("top_npi", "string"), ("npi_em_count", "int"),
+                ("va_selection_only", "string"), *[(c, "int") for c in L.UNDERSERVED_VALUES],
+                ("turnover_reasons", "array<int>")]
+
+
 def current_assignment(staged: Staged, with_sides: bool = True) -> DataFrame:
     """The authoritative version of each beneficiary-month, enrolled or not.
 
+    Versions are ranked by their keys and flags alone, and only the chosen ones get the other roster columns.
     With ``with_sides=False`` the practice, clinician, voluntary, underserved and turnover
     columns are left null; enrollment needs none of them, so it skips those joins.
     """
-    staged = staged.without_copies()
     if with_sides:
-        rows = _history_rows(staged, full_fanout=False)
+        months = authoritative_months(staged, lambda rows: _with_first_sides(rows, staged))
     else:
-        rows = versions.enrollment_months(_roster_rows(staged), staged.calendar)
-    first = versions.first_versions(rows, versions.roster_order() + versions.conflict_order())
-    best = versions.best_priority_from_periods(staged.roster_any_layout, staged.calendar)
-    current = versions.authoritative(first, best)
-    if not with_sides:
-        current = current.select(
-            "*",
-            *[F.lit(None).cast(t).alias(c) for c, t in [
-                ("top_tin", "string"), ("tin_em_count", "int"), ("top_npi", "string"),
-                ("npi_em_count", "int"), ("va_selection_only", "string")]],
-            *[F.lit(None).cast("int").alias(c) for c in L.UNDERSERVED_VALUES],
-            F.lit(None).cast("array<int>").alias("turnover_reasons"),
-        )
-    return current.select(*HISTORY_COLUMNS)
+        months = authoritative_months(staged).select("*", *[F.lit(None).cast(t).alias(c) for c, t in SIDE_COLUMNS])
+    return versions.with_roster_columns(months, staged.roster_any_layout).select(*HISTORY_COLUMNS)
 
 
 def enrollment(staged: Staged) -> DataFrame:
     """One row per enrolled beneficiary-month with demographics, conditions and scores."""
-    return versions.enrolled(current_assignment(staged, with_sides=False)).select(
-        *enrollment_columns())
+    months = versions.enrolled(authoritative_months(staged))
+    return versions.with_roster_columns(months, staged.roster_any_layout).select(*enrollment_columns())
 
 
 def provider_attribution(staged: Staged) -> DataFrame:
     """Practice and clinician of each enrolled beneficiary-month (nulls kept)."""
-    return versions.enrolled(authoritative_months(staged, with_practice=True)).select(
+    return versions.enrolled(
+        authoritative_months(staged, lambda rows: rows.join(_first_practice(staged), enrich.PERIOD_KEYS, "left"))).select(
         *attribution_columns())

@@ -71,3 +71,12 @@ def test_narrow_results_read_few_roster_columns(spark, folder, name):
     roster = [columns for columns in scans if "enrollflag1" in columns]
     assert roster and all(len(re.split(r",(?![^(]*\))", columns)) <= 14 for columns in roster)
     assert not any("hcc_col" in columns for columns in scans)
+
+
+@pytest.mark.parametrize("make", [core.enrollment, core.current_assignment])
+def test_wide_roster_rows_are_shuffled_once_and_never_ranked(spark, folder, make):
+    """Months are ranked without the wide columns, which reach only the chosen ones."""
+    text = plan_text(make(core.Staged.read(spark, folder)))
+    wide = [line for line in text.splitlines() if "collect_set" in line and "partial" not in line]
+    assert len(wide) == 1 and len(re.findall("partial_collect_set", text)) == 1
+    assert not any("hcc" in line or "_rows" in line for line in text.splitlines() if re.search(r"\bWindow ", line))
