@@ -7,6 +7,7 @@ costs a few numpy passes and no Python object for each word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -50,6 +51,15 @@ def column_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(column: pa.Array, size: int) -> Iterator[slice]:
+    """Parts of a column of about ``size`` bytes at most, one value at least, so that work on it needs little memory."""
+    offsets, at = column_bytes(column)[1], 0
+    while at < len(column):
+        stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        yield slice(at, stop)
+        at = stop
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and how many words each text has."""
     inside = ~SPACE[data]

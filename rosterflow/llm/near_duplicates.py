@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.common import WHITE, read_table, saved, text_bytes
-from rosterflow.llm.hashing import column_bytes, mix, word_hashes
+from rosterflow.llm.hashing import column_bytes, mix, slices, word_hashes
 
 NGRAM = 5
 THRESHOLD = 0.8
@@ -31,6 +31,7 @@ HASHES = 128
 PART_NGRAMS = 1 << 20  # n-grams of one part of a cluster
 PART_TEXTS = 2_000  # texts of one part, as all its pairs are counted in one matrix
 _CELLS = 1 << 23  # of the matrices that count common n-grams
+_SLICE = 1 << 20  # bytes of text signed at a time
 
 
 def bands_and_rows(threshold: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -90,15 +91,19 @@ def _band_hashes(grams: np.ndarray, counts: np.ndarray, bands: int, rows: int) -
 
 
 def _signatures(bands: int, rows: int, size: int):
+    def sign(node: pa.Array, body: pa.Array) -> pa.RecordBatch:
+        grams, counts = ngram_sets(body, size)
+        some = counts > 0
+        hashes = _band_hashes(grams, counts[some], bands, rows).view(np.int64)
+        ends = np.arange(0, hashes.size + 1, bands, dtype=np.int32)
+        return pa.RecordBatch.from_pydict({
+            "node": node.filter(pa.array(some)), "n_grams": counts[some],
+            "bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.ravel()))})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, counts = ngram_sets(batch["body"], size)
-            some = counts > 0
-            hashes = _band_hashes(grams, counts[some], bands, rows).view(np.int64)
-            ends = np.arange(0, hashes.size + 1, bands, dtype=np.int32)
-            yield pa.RecordBatch.from_pydict({
-                "node": batch["node"].filter(pa.array(some)), "n_grams": counts[some],
-                "bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.ravel()))})
+            for part in slices(batch["body"], _SLICE):
+                yield sign(batch["node"][part], batch["body"][part])
     return run
 
 
