@@ -15,10 +15,18 @@ from rosterflow.llm import byte_bpe, language_id, mixing, near_duplicates, secre
 
 #: Documents whose language is less certain than this are dropped, as are those without any letter.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Size of the batches of texts that Python workers get at a time.
+BATCH_BYTES = "4m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Bound batches by bytes, as a number of rows says little about texts of any length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language that the corpus names, or only those without letters if it names none."""
+    _bound_batches(spark)
     model = language_id.fit(docs)
     if model is None:
         return docs.where(docs["text"].rlike(r"\p{L}"))
@@ -28,6 +36,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _bound_batches(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
@@ -43,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of every text."""
+    _bound_batches(spark)
     return byte_bpe.encode_texts(docs, byte_bpe.default_ranks())
 
 
