@@ -13,17 +13,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.common import fold, read_table, text_bytes, unit_hash
+from rosterflow.llm.common import fold, join_lookup, read_table, text_bytes, unit_hash
 from rosterflow.llm.hashing import column_bytes
 
 WIDTH, STRIDE = 8, 2  # bytes that a filter sees, and between its positions
 HALF = 32  # bytes of half a chunk; neighbouring chunks share a half
 FILTERS, HIDDEN = 24, 32
 SAMPLE = 2_500  # training texts of each label
-SAMPLE_BYTES = 40_000  # size of the longest text that trains
+SAMPLE_BYTES = 40_000  # of a text that train; longer ones are seen in passages
+PASSAGES = 8
 KEEP = 0.7  # least score of a good text
 _POSITIONS = HALF // STRIDE
 _STEP = 1 << 11  # halves convolved at a time
@@ -155,21 +156,54 @@ def train(texts: list[bytes], good: np.ndarray, epochs: int = 6, least_steps: in
     return net
 
 
+def _passages(size: int) -> Column:
+    """The bytes of a text, or passages of ``size`` in total spread evenly over a longer one."""
+    each = max(1, size // PASSAGES)
+    spread = [F.substring("body", 1 + F.floor((F.octet_length("body") - each) * i / (PASSAGES - 1)).cast("int"), F.lit(each))
+              for i in range(PASSAGES)]
+    return F.when(F.octet_length("body") <= size, F.col("body")).otherwise(F.concat(*spread))
+
+
+def _share(sizes: dict[int, int], sample: int) -> Column:
+    """The share of the different texts of each label that makes up a sample."""
+    return F.when(F.col("quality") == 1, sample / sizes.get(1, 1)).otherwise(sample / sizes.get(0, 1))
+
+
+def _sizes(rows: DataFrame) -> dict[int, int]:
+    """The number of different texts of each label, from rows of quality and the texts' hashes."""
+    return {r.quality: r["count"] for r in rows.select("quality", "mark").distinct().groupBy("quality").count().collect()}
+
+
+def draw(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """About ``sample`` different texts of each label, as ``text`` and ``quality``.
+
+    ``docs`` holds ``doc_id`` and ``text``, ``labels`` holds ``doc_id`` and ``quality``; a document with several labels
+    takes the lowest.  Only ids and hashes are joined, and the drawn ids then pick their texts.
+    """
+    marks = docs.select("doc_id", F.xxhash64(text_bytes()).alias("mark"))
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    rows = marks.join(known, "doc_id")
+    sizes = _sizes(rows)
+    drawn = (rows.where(unit_hash("mark", seed=4) < _share(sizes, sample)).groupBy("quality", "mark")
+             .agg(F.min("doc_id").alias("doc_id")).select("doc_id", "quality"))
+    return join_lookup(docs.select("doc_id", "text"), drawn, "doc_id", "inner").select("text", "quality")
+
+
 def fit(labelled: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> QualityNet:
     """Learn ``quality`` (1 good, 0 bad) from ``text``.
 
-    The network is trained on about ``sample`` different texts of each label, of up to ``sample_bytes``;
-    rows with another or no label are left out.  Without any, all scores are 0.5.
+    The network is trained on about ``sample`` different texts of each label.  Of texts longer than
+    ``sample_bytes`` it sees passages of that size in total.  Rows with another or no label are left out; without any,
+    all scores are 0.5.
     """
     rows = labelled.where("quality in (0, 1)").select(F.col("quality").cast("int").alias("quality"),
                                                       text_bytes().alias("body"))
-    rows = rows.where(F.octet_length("body") <= sample_bytes)
-    sizes = {r.quality: r["count"] for r in
-             rows.select("quality", F.xxhash64("body")).distinct().groupBy("quality").count().collect()}
+    rows = rows.withColumn("mark", F.xxhash64("body"))
+    sizes = _sizes(rows)
     if not sizes:
         return QualityNet.new()
-    share = F.when(F.col("quality") == 1, sample / sizes.get(1, 1)).otherwise(sample / sizes.get(0, 1))
-    drawn = sorted((r.quality, bytes(r.body)) for r in rows.where(unit_hash("body", seed=4) < share).distinct().collect())
+    chosen = rows.where(unit_hash("mark", seed=6) < _share(sizes, sample)).select("quality", _passages(sample_bytes).alias("body"))
+    drawn = sorted((r.quality, bytes(r.body)) for r in chosen.distinct().collect())
     return train([body for _, body in drawn], np.array([q for q, _ in drawn], np.float32)) if drawn \
         else QualityNet.new()
 
@@ -188,7 +222,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
     held_out = fold("doc_id", 4) == 2
-    net = fit(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    net = fit(draw(docs.where(~held_out), labels))
     return add_scores(docs.withColumn("held_out", held_out), net, "score").select(
         "doc_id", "held_out", "score", (F.col("score") >= KEEP).cast("int").alias("predicted"))
 
