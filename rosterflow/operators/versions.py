@@ -89,6 +89,28 @@ def with_fingerprint(roster: DataFrame) -> DataFrame:
     return roster.withColumn(FINGERPRINT, F.expr(fingerprint_sql(_fingerprint_columns(roster))))
 
 
+#: Tells roster rows apart by their whole content.
+ROW_KEY = [FINGERPRINT, "_roster_hash"]
+
+
+def with_row_key(roster: DataFrame) -> DataFrame:
+    """Add the fingerprint and a second hash of the whole row.
+
+    The fingerprint reads ``a|b, c`` and ``a, b|c`` alike; the hash, which takes column by column, doesn't.
+    """
+    return with_fingerprint(roster).withColumn(ROW_KEY[1], F.xxhash64(*roster.columns))
+
+
+def with_keyed_columns(months: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Attach the roster columns that ``months`` lacks, by the key of the row that each month comes from.
+
+    Roster rows are shuffled once, exact copies combined before, in the order in which the join reads them.
+    """
+    others = [c for c in keyed.columns if c not in months.columns and c != "enroll_flags"]
+    rows = keyed.groupBy(*ROW_KEY).agg(F.first(F.struct(*others)).alias("_row"))
+    return months.repartition(*ROW_KEY).join(rows, ROW_KEY).select("*", "_row.*").drop("_row")
+
+
 FILE_ROW = ("bene_mbi_id", "file_name")
 
 

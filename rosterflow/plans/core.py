@@ -286,7 +286,8 @@ def assignment_history(staged: Staged) -> DataFrame:
     duplicate raw rows stay.  Exact copies are counted rather than carried: each distinct
     version is ranked once with the number of rows it stands for, its first ``row_number`` is
     the running total of the counts before it, and it is expanded back into that many rows.
-    A file loaded many times over thus never makes the ranking sort its copies.
+    A file loaded many times over thus never makes the ranking sort its copies.  Versions are ranked by
+    their keys and flags alone; the wide roster columns are shuffled once, to the ranked versions.
     """
     if staged.unpartitioned is None:
         ranked = versions.rank_versions(
@@ -301,7 +302,8 @@ def assignment_history(staged: Staged) -> DataFrame:
         return df.repartition("bene_mbi_id")
 
     distinct = staged.without_copies()
-    roster = by_bene(_counted(versions.with_fingerprint(u[L.ROSTER]), "_roster_copies"))
+    keyed = versions.with_row_key(u[L.ROSTER])
+    roster = by_bene(_counted(keyed.select(*VERSION_KEYS, *versions.ROW_KEY), "_roster_copies"))
     voluntary = by_bene(_counted(enrich.voluntary_side(u[L.VOLUNTARY]), "_voluntary_copies"))
     underserved = by_bene(_counted(enrich.underserved_side(u[L.UNDERSERVED]),
                                    "_underserved_copies"))
@@ -321,9 +323,10 @@ def assignment_history(staged: Staged) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     last = F.sum(COPIES).over(w)
     first = last - F.col(COPIES) + 1
-    chunk = F.explode(F.sequence(F.lit(0), ((F.col(COPIES) - 1) / EXPAND_CHUNK).cast("long")))
+    numbered = versions.with_keyed_columns(months.select("*", first.alias("_first")), keyed)
     # Number the versions first; only then split each into its chunks of copies.
-    chunked = months.select("*", first.alias("_first")).select("*", chunk.alias("_chunk"))
+    chunk = F.explode(F.sequence(F.lit(0), ((F.col(COPIES) - 1) / EXPAND_CHUNK).cast("long")))
+    chunked = numbered.select("*", chunk.alias("_chunk"))
     lo = F.col("_first") + F.col("_chunk") * EXPAND_CHUNK
     hi = F.least(lo + EXPAND_CHUNK - 1, F.col("_first") + F.col(COPIES) - 1)
     expanded = chunked.select("*", F.explode(F.sequence(lo, hi)).alias("row_number"))

@@ -50,10 +50,12 @@ def test_roster_shuffled_once_by_beneficiary(spark, folder):
 
 
 def test_month_ranking_needs_no_extra_shuffle(spark, folder):
-    """History shuffles inputs (copy counts, then beneficiary), never the month rows."""
+    """History shuffles inputs (copy counts, then beneficiary) for the ranking, and its result to the wide rows."""
     text = plan_text(core.assignment_history(core.Staged.read(spark, folder)))
     hashed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
-    for keys in hashed:
+    by_row = [keys for keys in hashed if keys.startswith("_roster_fingerprint#")]
+    assert len(by_row) == 2
+    for keys in set(hashed) - set(by_row):
         single_bene = keys.startswith("bene_mbi_id#") and keys.count("#") == 1
         copy_count = keys.count("#") > 4 and "enroll_month" not in keys
         assert single_bene or copy_count, keys
@@ -80,3 +82,15 @@ def test_wide_roster_rows_are_shuffled_once_and_never_ranked(spark, folder, make
     wide = [line for line in text.splitlines() if "collect_set" in line and "partial" not in line]
     assert len(wide) == 1 and len(re.findall("partial_collect_set", text)) == 1
     assert not any("hcc" in line or "_rows" in line for line in text.splitlines() if re.search(r"\bWindow ", line))
+
+
+def test_history_ranks_narrow_rows_and_shuffles_wide_ones_once(spark, folder):
+    buffer = io.StringIO()
+    with redirect_stdout(buffer):
+        core.assignment_history(core.Staged.read(spark, folder)).explain("formatted")
+    inputs = re.findall(r"\(\d+\) (\w+)[^\n]*\nInput \[\d+\]: \[([^\n]*)\]", buffer.getvalue())
+    assert any(kind == "Window" and "enroll_month#" in columns for kind, columns in inputs)
+    assert not any(kind == "Window" and "hcc_" in columns for kind, columns in inputs)
+    # The aggregate's buffer holds the packed wide columns in its field "first".
+    wide = [columns for kind, columns in inputs if kind == "Exchange" and re.search(r"hcc_|\bfirst#", columns)]
+    assert len(wide) == 1
