@@ -29,7 +29,7 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
-def unit_hash(*columns: Column | str, seed: int = 0) -> Column:
+def unit_hash(*columns: Column | str, seed: Column | int = 0) -> Column:
     """A number from 0 up to 1 that depends only on the columns' values and the seed."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
