@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow import session
-from rosterflow.plans import build, care, core, incremental, quality, reports, steps, timeline
+from rosterflow.plans import build, care, core, incremental, quality, reports, risk, steps, timeline
 from rosterflow.sources import calendar as cal
 from rosterflow.sources.layouts import ROSTER
 from rosterflow.sources.publish import INPUT_LAYER, RAW_DATA, namespace, publish_table
@@ -300,6 +300,15 @@ def clinician_shared_patients(spark: SparkSession, folder: str) -> DataFrame:
     return care.clinician_shared_patients(_staged(spark, folder, co_partition=False))
 
 
+def hcc_recapture_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    staged = _staged(spark, folder)
+    return risk.hcc_recapture_gaps(core.enrollment(staged), core.provider_attribution(staged))
+
+
+def benchmark_risk_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.benchmark_risk_ratio(_raw(spark, folder)[ROSTER], cal.period_calendar(spark))
+
+
 # Data quality --------------------------------------------------------------------------------
 
 def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
