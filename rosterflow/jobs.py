@@ -351,6 +351,10 @@ def beneficiary_identity_drift(spark: SparkSession, folder: str) -> DataFrame:
     return quality.beneficiary_identity_drift(_raw(spark, folder))
 
 
+def delivery_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.delivery_column_drift(_raw(spark, folder))
+
+
 def turnover_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.turnover_reconciliation(_staged(spark, folder, co_partition=False))
 

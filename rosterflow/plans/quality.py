@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions import casting
@@ -226,3 +226,43 @@ def turnover_reconciliation(staged: Staged) -> DataFrame:
     was, now, left = (F.bool_or(F.col("mark") == mark) for mark in ("before", "listed", "gone"))
     finding = F.when(now & left, "still_listed").when(was & ~now & ~left, "no_reason")
     return marks.groupBy(*keys).agg(finding.alias("finding")).where("finding is not null")
+
+
+def delivery_column_drift(raw: dict[str, DataFrame]) -> DataFrame:
+    """How far each column of a report file is from the file before it in the same table.
+
+    ``drift`` is half the sum of the differences between the shares that each value, null included, has of the
+    rows of the two files.  Values are counted in every task before they are shuffled, and each count then meets
+    that of the file before by value, so no file's values are gathered in one place.
+    """
+    return _union([_column_drift(df).select(F.lit(name).alias("table_name"), "*") for name, df in raw.items()])
+
+
+def _column_drift(table: DataFrame) -> DataFrame:
+    rows = table.where("file_name is not null")
+    in_order = Window.orderBy("performance_year", "file_period", "iteration", "file_name")  # one row for each file
+    files = (rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).select("*", *delivery_tags())
+             .select("file_name", "rows", F.lag("file_name").over(in_order).alias("before"),
+                     F.lead("file_name").over(in_order).alias("after")))
+    cells = F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), F.col(c).alias("value"))
+                      for c in table.columns if c.lower() not in ("file_name", "directory_name")])
+    counts = rows.select("file_name", F.inline(cells)).groupBy("file_name", "column_name", "value").count()
+    share, none = F.col("count") / F.col("rows"), F.lit(0.0)
+
+    def side(file: str, previous: str, own: Column, other: Column) -> Column:
+        return F.struct(F.col(file).alias("file_name"), F.col(previous).alias("previous_file"),
+                        own.alias("own"), other.alias("other"))
+
+    # Each count stands for its own file and, as the earlier state, for the file after it.
+    sides = F.array(side("file_name", "before", share, none), side("after", "file_name", none, share))
+    values = (counts.join(files, "file_name").select("column_name", "value", F.inline(sides))
+              .where("file_name is not null and previous_file is not null")
+              .groupBy("file_name", "previous_file", "column_name", "value")
+              .agg(F.sum("own").alias("own"), F.sum("other").alias("other")))
+    empty, known = F.col("value").isNull(), F.col("value").isNotNull()
+    return values.groupBy("file_name", "previous_file", "column_name").agg(
+        F.sum(F.when(empty, F.col("own")).otherwise(0.0)).alias("null_share"),
+        F.sum(F.when(empty, F.col("other")).otherwise(0.0)).alias("previous_null_share"),
+        F.count_if(known & (F.col("other") == 0)).alias("new_values"),
+        F.count_if(known & (F.col("own") == 0)).alias("lost_values"),
+        (F.sum(F.abs(F.col("own") - F.col("other"))) / 2).alias("drift"))
