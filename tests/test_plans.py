@@ -49,6 +49,14 @@ def test_roster_shuffled_once_by_beneficiary(spark, folder):
     assert "BroadcastExchange" in text
 
 
+def test_beneficiaries_spread_over_many_partitions(spark, folder):
+    """A task's share of the beneficiaries stays small even if the session asks for few shuffle partitions."""
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 100
+    text = plan_text(core.provider_attribution(core.Staged.read(spark, folder)))
+    counts = re.findall(r"hashpartitioning\(bene_mbi_id#\d+, (\d+)\)", text)
+    assert counts and all(int(n) > 400 for n in counts)
+
+
 def test_month_ranking_needs_no_extra_shuffle(spark, folder):
     """History shuffles inputs (copy counts, then beneficiary) for the ranking, and its result to the wide rows."""
     text = plan_text(core.assignment_history(core.Staged.read(spark, folder)))
