@@ -58,12 +58,11 @@ def test_beneficiaries_spread_over_many_partitions(spark, folder):
 
 
 def test_month_ranking_needs_no_extra_shuffle(spark, folder):
-    """History shuffles inputs (copy counts, then beneficiary) for the ranking, and its result to the wide rows."""
+    """History shuffles its inputs (copy counts, then beneficiary); ranked months meet the wide rows where they are."""
     text = plan_text(core.assignment_history(core.Staged.read(spark, folder)))
     hashed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
-    by_row = [keys for keys in hashed if keys.startswith("_roster_fingerprint#")]
-    assert len(by_row) == 2
-    for keys in set(hashed) - set(by_row):
+    assert not any(keys.startswith("_roster_fingerprint#") for keys in hashed)
+    for keys in hashed:
         single_bene = keys.startswith("bene_mbi_id#") and keys.count("#") == 1
         copy_count = keys.count("#") > 4 and "enroll_month" not in keys
         assert single_bene or copy_count, keys
