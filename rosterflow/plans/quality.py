@@ -110,11 +110,21 @@ def unknown_period_files(raw: dict[str, DataFrame], calendar: DataFrame) -> Data
         .select("table_name", "file_name", "row_count")
 
 
+def _row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row of text.
+
+    Each value comes with its length and nulls have a mark of their own, so only equal rows read alike.  The checks that
+    compare whole rows shuffle these 32 bytes in place of some 180 columns.
+    """
+    cells = [F.concat(F.octet_length(f"`{c}`").cast("string"), F.lit(":"), F.col(f"`{c}`")) for c in df.columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(cell, F.lit("~")) for cell in cells]), 256)).alias("_row_digest")
+
+
 def duplicate_raw_rows(raw: dict[str, DataFrame]) -> DataFrame:
     """Per table and file, rows beyond the first copy of each exact row (null equals null)."""
     frames = []
     for name, df in raw.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        copies = df.groupBy("file_name", _row_digest(df)).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
         frames.append(copies.groupBy("file_name").agg(
             F.sum(F.col("_n") - 1).alias("duplicate_rows")
         ).select(F.lit(name).alias("table_name"), "file_name", "duplicate_rows"))
@@ -136,7 +146,8 @@ def conflicting_file_rows(raw: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in raw.items():
         extra = ENTITY_KEYS.get(name, [])
-        per_entity = df.distinct().groupBy("file_name", "bene_mbi_id", *extra).agg(
+        entity = ["file_name", "bene_mbi_id", *extra]
+        per_entity = df.select(*entity, _row_digest(df)).distinct().groupBy(*entity).agg(
             F.count(F.lit(1)).alias("versions")).where("versions > 1")
         parts = [(F.col(c) if c in extra else F.lit(None).cast("string")).alias(c)
                  for c in ("master_id", "npi_used")]

@@ -14,6 +14,7 @@ from rosterflow import jobs
 from rosterflow.plans import quality
 from rosterflow.sources import layouts as L
 from rosterflow.sources.raw import source_scan
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -65,6 +66,22 @@ def test_conflicting_file_rows(spark, folder):
     assert got == expected
 
 
+def test_whole_rows_are_compared_by_a_digest(spark):
+    """Rows that read alike when joined without lengths stay apart, and no wide row is shuffled."""
+    # Names made up for the test.
+    people = [("A", "1:B", None), ("A", None, "1:B"), ("A", "", "1:B"), ("A", "1:B", None)]
+    rows = [dict.fromkeys(L.columns_of(L.TURNOVER)) | dict(zip(("bene_mbi_id", "bene_1st_name", "bene_last_name"), p))
+            | {"file_name": "f"} for p in people]
+    schema = StructType([StructField(c, StringType()) for c in L.columns_of(L.TURNOVER)])
+    raw = {L.TURNOVER: spark.createDataFrame([tuple(r[c] for c in schema.names) for r in rows], schema)}
+    conflicts, copies = quality.conflicting_file_rows(raw), quality.duplicate_raw_rows(raw)
+    assert [r.versions for r in conflicts.collect()] == [3]
+    assert [r.duplicate_rows for r in copies.collect()] == [1]
+    for df in (conflicts, copies):
+        shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(df))
+        assert shuffles and not any("bene_last_name" in keys for keys in shuffles)
+
+
 def _date_ok(text: str) -> bool:
     import datetime as dt
     for pattern, fmt in ((r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "%m/%d/%Y"),
